@@ -514,3 +514,17 @@ def write_silver_partitioned_job(spark: SparkSession, folder: str, database: str
     return saved.groupBy("year").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("revenue").cast("decimal(18,2)").alias("total_revenue")
     )
+
+
+# ---- estimates and models ----------------------------------------------------------------------
+
+def approx_unique_customers_by_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers per city, estimated with a fixed-memory sketch."""
+    return reports.approx_customers_by_city(silver(spark, folder))
+
+
+def impute_category_learned_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted categories for sale lines whose category is missing."""
+    from tillroll.operators.imputation import impute_category
+
+    return impute_category(silver(spark, folder))

@@ -114,6 +114,25 @@ def category_product_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
+def approx_customers_by_city(silver: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per city: exact transactions and an HLL-sketch estimate of distinct ``email_masked`` customers.
+
+    Each task keeps one fixed-size sketch per city instead of the set of
+    customers, so memory stays constant however many customers a city has;
+    small counts are kept exactly by the sketch's list mode. The relative
+    standard error is about 1.04 / sqrt(2 ** lg_config_k), 1.6% at the default.
+    """
+    return silver.groupBy("city").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("email_masked"), lg_config_k)).alias("unique_customers_estimate"),
+    )
+
+
+def customer_sketches(silver: DataFrame, keys: Sequence[str] = ("city",), lg_config_k: int = 12) -> DataFrame:
+    """Mergeable per-group customer sketches; combine them later with ``hll_union_agg``."""
+    return silver.groupBy(*keys).agg(F.hll_sketch_agg(F.col("email_masked"), lg_config_k).alias("customer_sketch"))
+
+
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Percentage change of revenue against the previous calendar month, for dated months.
 
