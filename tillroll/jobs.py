@@ -528,3 +528,17 @@ def impute_category_learned_job(spark: SparkSession, folder: str) -> DataFrame:
     from tillroll.operators.imputation import impute_category
 
     return impute_category(silver(spark, folder))
+
+
+def incremental_drop_merge_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Apply every pending drop of the feeds in ``folder`` to incrementally maintained tables.
+
+    By default the tables live in a database named after the source folder, so
+    each source keeps its own record of applied drops and a rerun is a no-op.
+    """
+    import hashlib
+
+    from tillroll.plans.incremental import apply_drops
+
+    db = database or "retail_incremental_" + hashlib.sha256(folder.encode()).hexdigest()[:10]
+    return apply_drops(spark, load_sources(spark, folder), db)

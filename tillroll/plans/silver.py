@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,10 +91,19 @@ def clean_stages(
 
 
 def silver_stages(
-    feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG
+    feeds: Mapping[str, DataFrame],
+    products: DataFrame,
+    config: CleaningConfig = DEFAULT_CONFIG,
+    row_filter: Column | None = None,
 ) -> SilverStages:
-    """Build every stage from raw feeds (any headers, loosely typed) and the raw product table."""
+    """Build every stage from raw feeds (any headers, loosely typed) and the raw product table.
+
+    ``row_filter`` restricts the conformed rows before de-duplication, for
+    example to some drops; it must not split a group of exact copies.
+    """
     union = union_sources(*[conform_feed(raw) for raw in feeds.values()])
+    if row_filter is not None:
+        union = union.where(row_filter)
     deduplicated = drop_exact_duplicates(union)
     rest = clean_stages(deduplicated, conform_products(products), config)
     return SilverStages(union=union, deduplicated=deduplicated, **rest)
