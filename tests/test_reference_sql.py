@@ -73,6 +73,8 @@ CASES = {
     "audit_date_formats": (jobs.audit_date_formats_job, Q.AUDIT_DATE_FORMATS_SQL),
     "pii_exposure_audit": (jobs.pii_exposure_audit_job, Q.PII_EXPOSURE_AUDIT_SQL),
     "near_duplicate_transactions": (jobs.near_duplicate_transactions_job, Q.NEAR_DUPLICATE_TRANSACTIONS_SQL),
+    "payment_method_split": (jobs.payment_method_split_job, R.PAYMENT_METHOD_SPLIT_SQL),
+    "landing_delay_profile": (jobs.landing_delay_profile_job, R.LANDING_DELAY_PROFILE_SQL),
 }
 
 PUBLISHING = {

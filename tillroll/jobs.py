@@ -542,3 +542,13 @@ def incremental_drop_merge_job(spark: SparkSession, folder: str, database: str |
 
     db = database or "retail_incremental_" + hashlib.sha256(folder.encode()).hexdigest()[:10]
     return apply_drops(spark, load_sources(spark, folder), db)
+
+
+def payment_method_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, transactions and average order value per payment method."""
+    return reports.revenue_by_payment_method(silver(spark, folder))
+
+
+def landing_delay_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows by how many days after the sale they landed."""
+    return reports.landing_delay_profile(silver(spark, folder))

@@ -114,6 +114,41 @@ def category_product_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_payment_method(silver: DataFrame) -> DataFrame:
+    """Per payment method: revenue, transactions and exact average order value."""
+    return by_revenue(_revenue(silver, ["payment_method"], with_avg=True), "payment_method")
+
+
+# Landing-delay buckets in days between the sale date and the day its row landed.
+DELAY_BUCKETS = ((None, -1, "landed_before_sale"), (0, 1, "0-1"), (2, 7, "2-7"), (8, 30, "8-30"), (31, 120, "31-120"), (121, None, "over_120"))
+
+
+def landing_delay_profile(silver: DataFrame) -> DataFrame:
+    """How late rows land: rows, revenue and the largest delay per bucket of days after the sale.
+
+    Late rows decide how long a month's figures keep changing after it ends,
+    and so how far back an incremental or streaming update must reach.
+    """
+    delay = F.datediff(F.to_date(F.col("loaded_at")), F.col("transaction_date"))
+    bucket = F.lit("undated")
+    for low, high, label in reversed(DELAY_BUCKETS):
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (delay >= low)
+        if high is not None:
+            cond = cond & (delay <= high)
+        bucket = F.when(delay.isNotNull() & cond, F.lit(label)).otherwise(bucket)
+    return (
+        silver.withColumn("_delay", delay)
+        .groupBy(bucket.alias("delay_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            money_sum(F.col("revenue")).alias("total_revenue"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+    )
+
+
 def approx_customers_by_city(silver: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per city: exact transactions and an HLL-sketch estimate of distinct ``email_masked`` customers.
 

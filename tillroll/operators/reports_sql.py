@@ -100,3 +100,12 @@ UNION ALL {_ordered('channel', 'sales_channel')}
 UNION ALL SELECT 'month', CASE WHEN year IS NULL THEN NULL ELSE printf('%04d-%02d', year, month_num) END,
   CAST(row_number() OVER (ORDER BY year ASC NULLS FIRST, month_num ASC NULLS FIRST) AS INTEGER)
   FROM silver GROUP BY year, month_num"""
+
+PAYMENT_METHOD_SPLIT_SQL = _by("payment_method", f", {AVG} AS avg_order_value")
+
+LANDING_DELAY_PROFILE_SQL = f"""{SILVER},
+delays AS (SELECT *, date_diff('day', transaction_date, CAST(loaded_at AS DATE)) AS delay FROM silver)
+SELECT CASE WHEN delay IS NULL THEN 'undated' WHEN delay < 0 THEN 'landed_before_sale' WHEN delay <= 1 THEN '0-1'
+            WHEN delay <= 7 THEN '2-7' WHEN delay <= 30 THEN '8-30' WHEN delay <= 120 THEN '31-120' ELSE 'over_120' END AS delay_bucket,
+  count(*) AS row_count, {MONEY_SUM} AS total_revenue, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM delays GROUP BY 1"""
