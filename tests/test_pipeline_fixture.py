@@ -201,7 +201,7 @@ def test_refresh_without_channel_publishes_four_gold_tables(spark):
 def test_refresh_rejects_repeated_product_key_before_writing(spark):
     with pytest.raises(RefreshRejected, match="repeats product_id 2"):
         refresh(spark, RetailSources(feeds(spark), products(spark, repeat=True)), "fixture_repeated_key")
-    assert not spark.catalog.tableExists("retail_silver", "fixture_repeated_key")
+    assert not spark.catalog.tableExists("fixture_repeated_key.retail_silver")
 
 
 def test_refresh_rerun_is_identical(spark):
@@ -211,3 +211,22 @@ def test_refresh_rerun_is_identical(spark):
     second = sorted(rows_of(refresh(spark, src, "fixture_rerun")))
     silver_2 = sorted(rows_of(read_table(spark, "retail_silver", "fixture_rerun")), key=str)
     assert first == second and silver_1 == silver_2
+
+
+def test_same_results_with_ansi_off(spark, silver):
+    expected = sorted(rows_of(silver), key=str)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = sorted(rows_of(build_silver(feeds(spark), products(spark))), key=str)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert got == expected
+
+
+def test_huge_values_drop_as_revenue_null_instead_of_failing(spark):
+    # A made-up line with a price beyond the exact price type.
+    raw = feeds(spark)["feed_1"].limit(1).withColumn("price", F.lit(1e12)).withColumn("transaction_id", F.lit("HUGE"))
+    st = silver_stages({"feed_1": raw}, products(spark))
+    assert st.priced.first().revenue is None
+    assert st.silver.count() == 0

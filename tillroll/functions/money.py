@@ -32,17 +32,19 @@ def line_revenue(
     revenue is price x quantity. The product is exact (price to 4 places,
     discount to 6) and NULL when any input is NULL.
     """
-    p = price.cast(PRICE_TYPE)
-    q = quantity.cast(QUANTITY_TYPE)
+    # Values too large for the exact types give NULL revenue (and the row is
+    # reported as a revenue drop) instead of failing the job, under any ANSI setting.
+    p = price.try_cast(PRICE_TYPE)
+    q = quantity.try_cast(QUANTITY_TYPE)
     if discount is None:
         exact = p * q
     elif kind == "fraction":
-        exact = p * (F.lit(Decimal(1)) - discount.cast(DISCOUNT_TYPE)) * q
+        exact = p * (F.lit(Decimal(1)) - discount.try_cast(DISCOUNT_TYPE)) * q
     elif kind == "amount":
-        exact = (p - discount.cast(PRICE_TYPE)) * q
+        exact = (p - discount.try_cast(PRICE_TYPE)) * q
     else:
         raise ValueError(f"unknown discount kind {kind!r}; use 'fraction' or 'amount'")
-    return F.round(exact, 2).cast(MONEY_TYPE)
+    return F.round(exact, 2).try_cast(MONEY_TYPE)
 
 
 def money_sum(c: Column) -> Column:

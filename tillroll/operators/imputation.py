@@ -101,6 +101,7 @@ def impute_category(
     missing: str = UNKNOWN,
     category: str = "category",
     name: str = "product_name",
+    broadcast_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Predicted category for each line whose category is ``missing`` and whose name is known."""
     keyed = silver.withColumn("_key", name_key(F.col(name)))
@@ -108,8 +109,12 @@ def impute_category(
     targets = keyed.where((F.col(category) == missing) & F.col(name).isNotNull())
     names = targets.select("_key").distinct()
     exact = majority_labels(labelled, "_key", category)
-    learned = naive_bayes_labels(labelled, names, "_key", category)
+    learned = naive_bayes_labels(labelled, names, "_key", category, broadcast_max_rows=broadcast_max_rows)
     predicted = names.join(exact, "_key", "left").join(learned, "_key", "left").select(
         "_key", F.coalesce("_exact", "_model").alias("predicted_category")
     )
+    # One row per distinct name; broadcast when that is proven small, so a hot
+    # product name among the lines to fill cannot skew a shuffled join.
+    if fits_broadcast(predicted, broadcast_max_rows):
+        predicted = F.broadcast(predicted)
     return targets.join(predicted, "_key", "left").select("transaction_id", name, "predicted_category")

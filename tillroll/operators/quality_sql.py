@@ -64,8 +64,8 @@ UNION ALL SELECT 'published', (SELECT count(*) FROM silver)"""
 QUARANTINE_REJECTED_ROWS_SQL = f"""{ALL_STAGES},
 filled AS (SELECT c.*, coalesce(c.price, p.standard_product_price) AS filled_price
   FROM customer_filled c LEFT JOIN prices p ON c.product_id = p.product_id),
-revenue AS (SELECT *, CAST(round(CAST(filled_price AS DECIMAL(19,4)) * (1 - CAST(discount AS DECIMAL(9,6)))
-  * CAST(quantity AS DECIMAL(12,0)), 2) AS DECIMAL(18,2)) AS revenue FROM filled),
+revenue AS (SELECT *, CAST(round(TRY_CAST(filled_price AS DECIMAL(14,4)) * (1 - TRY_CAST(discount AS DECIMAL(9,6)))
+  * TRY_CAST(quantity AS DECIMAL(12,0)), 2) AS DECIMAL(18,2)) AS revenue FROM filled),
 reasons AS (SELECT *, CASE WHEN quantity IS NULL THEN 'quantity_null' WHEN quantity <= 0 THEN 'quantity_not_positive'
   WHEN revenue IS NULL THEN 'revenue_null' WHEN revenue < 0 THEN 'revenue_negative' END AS reason FROM revenue)
 SELECT transaction_id, product_id, quantity,

@@ -184,8 +184,8 @@ SILVER_STAGE_CTES = (
     ),
     (
         "priced",
-        """SELECT *, CAST(round(CAST(price AS DECIMAL(19,4)) * (1 - CAST(discount AS DECIMAL(9,6)))
-    * CAST(quantity AS DECIMAL(12,0)), 2) AS DECIMAL(18,2)) AS revenue
+        """SELECT *, CAST(round(TRY_CAST(price AS DECIMAL(14,4)) * (1 - TRY_CAST(discount AS DECIMAL(9,6)))
+    * TRY_CAST(quantity AS DECIMAL(12,0)), 2) AS DECIMAL(18,2)) AS revenue
   FROM backfilled""",
     ),
     (
@@ -253,7 +253,7 @@ def _without_discount(name: str, body: str) -> tuple[str, str]:
         return name, body.replace("price, discount, transaction_date", "price, transaction_date")
     if name == "priced":
         return name, (
-            "SELECT *, CAST(round(CAST(price AS DECIMAL(19,4)) * CAST(quantity AS DECIMAL(12,0)), 2) AS DECIMAL(18,2)) AS revenue\n"
+            "SELECT *, CAST(round(TRY_CAST(price AS DECIMAL(14,4)) * TRY_CAST(quantity AS DECIMAL(12,0)), 2) AS DECIMAL(18,2)) AS revenue\n"
             "  FROM backfilled"
         )
     if name == "silver":
