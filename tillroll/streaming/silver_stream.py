@@ -1,8 +1,8 @@
 """Build silver and keep gold current as nightly drops land, with Structured Streaming.
 
-Both feeds are read as file streams (each landing file is one drop of one
-feed, taken oldest first); the product table is static and broadcast into a
-stream-static join. Every silver rule applies unchanged: the row-level steps
+Both feeds are read as file streams (each landing file holds whole drops of
+one feed, and files are taken oldest first); the product table is static and
+broadcast into a stream-static join. Every silver rule applies unchanged: the row-level steps
 are the batch build's own, and the exact de-duplication becomes a streaming
 ``dropDuplicates`` over all columns. Exact copies share their ``loaded_at``, so
 each feed carries a watermark on ``loaded_at`` and de-duplication state is
