@@ -32,8 +32,8 @@ def is_fractional_text(c: Column) -> Column:
 def parse_whole_number(c: Column) -> Column:
     """Text to bigint: whole numbers only (``'3.0'`` gives 3); anything else gives NULL."""
     s = strip_whitespace(c)
-    integer_part = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
-    return F.when(s.rlike(WHOLE_PATTERN), integer_part.try_cast("bigint"))
+    # The pattern admits only zeros after the point, so the decimal cast is exact.
+    return F.when(s.rlike(WHOLE_PATTERN), s.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_number_text(c: Column) -> Column:

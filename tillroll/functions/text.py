@@ -20,6 +20,10 @@ def title_case(c: Column) -> Column:
     return F.initcap(F.trim(c))
 
 
+# Characters treated as surrounding white space: space, tab, line feed, carriage return, form feed.
+WHITESPACE = " \t\n\r\f"
+
+
 def strip_whitespace(c: Column) -> Column:
     """Remove all leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))

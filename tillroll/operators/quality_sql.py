@@ -82,7 +82,7 @@ INTEGRAL_COLUMNS = ("product_id", "quantity")
 
 
 def _issues(table: str, col: str) -> str:
-    s = f"regexp_replace(CAST({col} AS VARCHAR), '^\\s+|\\s+$', '', 'g')"
+    s = f"regexp_replace(CAST({col} AS VARCHAR), '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g')"
     is_text = f"typeof({col}) = 'VARCHAR'"
     parts = [
         f"SELECT '{table}' AS table_name, '{col}' AS column_name, 'unreadable_number' AS issue, "

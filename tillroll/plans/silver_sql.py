@@ -29,7 +29,7 @@ def mask_sql(col: str) -> str:
 
 def whole_number_sql(col: str) -> str:
     """Text or number to BIGINT when it is a whole decimal number, else NULL."""
-    s = f"regexp_replace(CAST({col} AS VARCHAR), '^\\s+|\\s+$', '', 'g')"
+    s = f"regexp_replace(CAST({col} AS VARCHAR), '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g')"
     return (
         f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+(\\.0*)?') "
         f"THEN TRY_CAST(regexp_extract({s}, '^([+-]?[0-9]+)', 1) AS BIGINT) END"
