@@ -162,83 +162,102 @@ def silver_build_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- gold reports ------------------------------------------------------------------------------
 
 def gold_revenue_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, transactions and exact average order value per category, revenue first."""
     return reports.revenue_by_category(silver(spark, folder))
 
 
 def gold_revenue_by_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, transactions and exact distinct customers per city, revenue first."""
     return reports.revenue_by_city(silver(spark, folder))
 
 
 def gold_top_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and revenue for every product name, revenue first; no cut-off."""
     return reports.product_sales(silver(spark, folder))
 
 
 def gold_monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions per calendar month, undated rows first as a NULL month."""
     return reports.monthly_trend(silver(spark, folder))
 
 
 def gold_revenue_by_channel_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions per sales channel, revenue first."""
     return reports.revenue_by_channel(silver(spark, folder))
 
 
 def kpi_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue, transactions and average order value in one row."""
     return reports.kpi_summary(silver(spark, folder))
 
 
 def kpis_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures for each transaction year, the NULL year for undated rows."""
     return reports.kpis_by_year(silver(spark, folder))
 
 
 def channel_split_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions per (year, sales channel)."""
     return reports.channel_split_by_year(silver(spark, folder))
 
 
 def category_revenue_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Category revenue, transactions and average order value per calendar quarter."""
     return reports.category_revenue_by_quarter(silver(spark, folder))
 
 
 def city_revenue_by_quarter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """City revenue, transactions and distinct customers per calendar quarter."""
     return reports.city_revenue_by_quarter(silver(spark, folder))
 
 
 def category_product_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and transactions per (category, product name)."""
     return reports.category_product_revenue(silver(spark, folder))
 
 
 def revenue_mom_pct_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month revenue change in percent; a gap month gives NULL."""
     return reports.month_over_month(reports.monthly_trend(silver(spark, folder)))
 
 
 def product_revenue_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product name ranked by revenue, ties sharing a rank."""
     products = reports.product_sales(silver(spark, folder)).select("product_name", "total_revenue")
     return reports.rank_by(products, "total_revenue", "revenue_rank")
 
 
 def channel_revenue_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's fraction of total revenue."""
     channels = reports.revenue_by_channel(silver(spark, folder)).select("sales_channel", "total_revenue")
     return reports.with_share(channels)
 
 
 def category_revenue_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's fraction of total revenue."""
     categories = reports.revenue_by_category(silver(spark, folder)).select("category", "total_revenue")
     return reports.with_share(categories)
 
 
 def top_10_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten product names with the most revenue, numbered 1 to 10."""
     return reports.top_n(reports.product_sales(silver(spark, folder)), "product_name", 10)
 
 
 def top_cities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten cities with the most revenue, numbered 1 to 10."""
     return reports.top_n(reports.revenue_by_city(silver(spark, folder)), "city", 10)
 
 
 def sample_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 silver rows by transaction id, landing time and date, with their date columns."""
     order = [F.col("transaction_id").asc(), F.col("loaded_at").asc(), F.col("transaction_date").asc_nulls_first()]
     cols = ["transaction_id", "transaction_date", "year", "month_name", "quarter", "day_of_week"]
     return reports.sample_rows(silver(spark, folder), cols, 20, order)
 
 
 def ordered_reports_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The display position of every row of every gold report, ties broken on the group key."""
     s = silver(spark, folder)
     gold = {
         "category": reports.revenue_by_category(s),
@@ -257,7 +276,7 @@ def audit_source_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     src = load_sources(spark, folder)
     tagged = conform_feeds(src.feeds)
     column_counts = {name: len(raw.columns) for name, raw in src.feeds.items()}
-    combined = len(stages(spark, folder).union.columns)
+    combined = len([c for c in tagged.columns if c != "source"])
     return quality.source_counts(tagged, column_counts, combined)
 
 
