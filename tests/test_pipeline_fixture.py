@@ -230,3 +230,15 @@ def test_huge_values_drop_as_revenue_null_instead_of_failing(spark):
     st = silver_stages({"feed_1": raw}, products(spark))
     assert st.priced.first().revenue is None
     assert st.silver.count() == 0
+
+
+def test_refresh_stops_on_missing_column_or_header_collision(spark):
+    missing = feeds(spark, drop=("email",))
+    with pytest.raises(RefreshRejected, match="email: missing_column"):
+        refresh(spark, RetailSources(missing, products(spark)), "fixture_missing_column")
+    clashing = feeds(spark)
+    clashing["feed_1"] = clashing["feed_1"].withColumn("product-id", F.lit(1))
+    with pytest.raises(RefreshRejected, match="header_collision"):
+        refresh(spark, RetailSources(clashing, products(spark)), "fixture_collision")
+    assert not spark.catalog.tableExists("fixture_missing_column.retail_silver")
+    assert not spark.catalog.tableExists("fixture_collision.retail_silver")

@@ -63,3 +63,24 @@ def test_stream_gold_by_category_complete_mode(spark):
     assert rows["Electronics"][1] == 4 and rows["Furniture"][1] == 4
     assert str(rows["Electronics"][0]) == "720.00"
     assert spark.read.parquet(f"{root}/gold").where(F.col("category") == "Furniture").first().avg_order_value is not None
+
+
+def test_stop_during_a_run_then_restart(spark):
+    root = f"{ss.checkpoint_root(spark)}/test-stop-{uuid.uuid4().hex[:8]}"
+    products = spark.createDataFrame([(1, 100.0), (2, 250.0)], "product_id bigint, price double")
+    schema = _rows(spark, 0).schema
+    _land(spark, root, range(0, 6))
+    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
+    query = ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint", available_now=False)
+    # Stop as soon as the first micro-batch has committed, while drops are still waiting.
+    while not query.recentProgress or query.recentProgress[-1]["numInputRows"] == 0:
+        query.awaitTermination(0.2)
+    query.stop()
+    partial = ss.read_silver_output(spark, f"{root}/silver", stream.schema).count()
+    assert 0 < partial < 12
+    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
+    ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
+    got = ss.read_silver_output(spark, f"{root}/silver", stream.schema)
+    everything = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
+    expected = build_silver({"feed": everything}, products)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
