@@ -202,12 +202,14 @@ def with_share(df: DataFrame, column: str = "total_revenue", output: str = "reve
 def top_n(df: DataFrame, key: str, n: int = 10, column: str = "total_revenue", position: str = "position") -> DataFrame:
     """The ``n`` rows with the greatest ``column``, ties by ``key`` ascending (NULL last), numbered 1..n.
 
-    Row numbering followed by a limit filter plans as a per-partition top-k
-    before a single small exchange.
+    The sort with a limit plans as a top-k in every partition followed by one
+    merge of at most ``n`` rows per partition; the numbering then runs over
+    those ``n`` rows only.
     """
-    order = Window.orderBy(F.col(column).desc(), F.col(key).asc_nulls_last())
-    ranked = df.withColumn(position, F.row_number().over(order)).where(F.col(position) <= n)
-    return ranked.select(position, *[c for c in df.columns]).orderBy(position)
+    order = [F.col(column).desc(), F.col(key).asc_nulls_last()]
+    best = df.orderBy(*order).limit(n)
+    numbered = best.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+    return numbered.select(position, *df.columns).orderBy(position)
 
 
 def sample_rows(df: DataFrame, columns: Sequence[str], n: int, order_by: Sequence[Column]) -> DataFrame:
