@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over the test tables and compare rows with a Spark result."""
+"""Run the SQL statement of a rule with DuckDB over the test tables and compare rows with a Spark result."""
 
 from __future__ import annotations
 

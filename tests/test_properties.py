@@ -20,14 +20,14 @@ from tillroll.functions.text import title_case
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
-def title_case_reference(s: str | None) -> str | None:
+def title_case_plain(s: str | None) -> str | None:
     if s is None:
         return None
     words = s.strip(" ").lower().split(" ")
     return " ".join(w[:1].upper() + w[1:] for w in words)
 
 
-def whole_number_reference(s: str | None) -> int | None:
+def whole_number_plain(s: str | None) -> int | None:
     if s is None:
         return None
     t = s.strip(" \t\n\r\f")
@@ -48,20 +48,20 @@ number_text = st.one_of(
 
 @SETTINGS
 @given(values=st.lists(st.one_of(st.none(), text), min_size=1, max_size=40))
-def test_title_case_matches_reference(spark, values):
+def test_title_case_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(title_case(F.col("v"))).collect()]
-    assert got == [title_case_reference(v) for v in values]
+    assert got == [title_case_plain(v) for v in values]
     again = [r[0] for r in df.select(title_case(title_case(F.col("v")))).collect()]
     assert again == got
 
 
 @SETTINGS
 @given(values=st.lists(st.one_of(st.none(), number_text), min_size=1, max_size=40))
-def test_whole_number_matches_reference(spark, values):
+def test_whole_number_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_whole_number(F.col("v"))).collect()]
-    assert got == [whole_number_reference(v) for v in values]
+    assert got == [whole_number_plain(v) for v in values]
 
 
 @SETTINGS
@@ -76,7 +76,7 @@ def test_whole_number_matches_reference(spark, values):
         max_size=40,
     )
 )
-def test_revenue_matches_decimal_reference(spark, rows):
+def test_revenue_matches_plain_decimals(spark, rows):
     df = spark.createDataFrame([(float(p), q, float(d)) for p, q, d in rows], "price double, quantity bigint, discount double")
     got = [r[0] for r in df.select(line_revenue(F.col("price"), F.col("quantity"), F.col("discount"))).collect()]
     expected = [
@@ -88,7 +88,7 @@ def test_revenue_matches_decimal_reference(spark, rows):
 
 @SETTINGS
 @given(rows=st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**6)), min_size=1, max_size=40))
-def test_exact_ratio_matches_decimal_reference(spark, rows):
+def test_exact_ratio_matches_plain_integers(spark, rows):
     money = [Decimal(c) / 100 for c, _ in rows]
     df = spark.createDataFrame([(m, n) for m, (_, n) in zip(money, rows)], "m decimal(18,2), n bigint")
     got = [r[0] for r in df.select(exact_ratio(F.col("m"), F.col("n"))).collect()]

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement gives the same rows as DuckDB running that SQL.
+"""Every query with a SQL statement of its rules gives the same rows as DuckDB running that SQL.
 
 Run over the smallest tables and over the odd copy (NULLs, repeated rows and
 repeated keys), so each cleaning rule meets its dirty cases.
@@ -90,18 +90,18 @@ PUBLISHING = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_on_small_tables(spark, small_dir, name):
+def test_matches_sql_on_small_tables(spark, small_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, small_dir), sql, small_dir)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_on_odd_tables(spark, odd_dir, name):
+def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(PUBLISHING))
-def test_published_results_match_reference(spark, small_dir, name):
+def test_published_results_match_sql(spark, small_dir, name):
     job, sql = PUBLISHING[name]
     assert_same_rows(job(spark, small_dir), sql, small_dir)
