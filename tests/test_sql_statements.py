@@ -75,6 +75,7 @@ CASES = {
     "near_duplicate_transactions": (jobs.near_duplicate_transactions_job, Q.NEAR_DUPLICATE_TRANSACTIONS_SQL),
     "payment_method_split": (jobs.payment_method_split_job, R.PAYMENT_METHOD_SPLIT_SQL),
     "landing_delay_profile": (jobs.landing_delay_profile_job, R.LANDING_DELAY_PROFILE_SQL),
+    "ambiguous_date_audit": (jobs.ambiguous_date_audit_job, Q.AMBIGUOUS_DATE_AUDIT_SQL),
 }
 
 PUBLISHING = {

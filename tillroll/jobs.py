@@ -571,3 +571,8 @@ def payment_method_split_job(spark: SparkSession, folder: str) -> DataFrame:
 def landing_delay_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver rows by how many days after the sale they landed."""
     return reports.landing_delay_profile(silver(spark, folder))
+
+
+def ambiguous_date_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ambiguous day-month dates per feed, and how often each reading lands after the row did."""
+    return quality.ambiguous_date_counts(conform_feeds(load_sources(spark, folder).feeds))

@@ -295,3 +295,31 @@ def schema_issues(spark: SparkSession, table: str, raw: DataFrame, declared: T.S
         counted = counted.where(F.col("row_count") > 0).select(F.lit(table).alias("table_name"), "*")
         out = out.unionByName(counted)
     return out
+
+
+def ambiguous_date_counts(tagged: DataFrame, column: str = "transaction_date", landed: str = "loaded_at",
+                          source: str = "source") -> DataFrame:
+    """Per source and separator: dates that read as two different real dates, month first or day first.
+
+    Counts how often each reading falls after the day the row landed, which a
+    sale cannot: a feed whose month-first readings often land in the future
+    writes its dates day first, and the month-first rule misdates its rows.
+    """
+    text = F.col(column)
+    landed_day = F.to_date(F.col(landed))
+    parts = []
+    for sep in ("-", "/"):
+        shape = f"^[0-9]{{2}}{sep}[0-9]{{2}}{sep}[0-9]{{4}}$"
+        month_first = F.try_to_date(text, f"MM{sep}dd{sep}yyyy")
+        day_first = F.try_to_date(text, f"dd{sep}MM{sep}yyyy")
+        ambiguous = text.rlike(shape) & month_first.isNotNull() & day_first.isNotNull() & (month_first != day_first)
+        rows = tagged.where(ambiguous)
+        parts.append(
+            rows.groupBy(source).agg(
+                F.lit(sep).alias("separator"),
+                F.count(F.lit(1)).alias("ambiguous_rows"),
+                _count_if(month_first > landed_day).alias("month_first_after_landing"),
+                _count_if(day_first > landed_day).alias("day_first_after_landing"),
+            )
+        )
+    return parts[0].unionByName(parts[1])

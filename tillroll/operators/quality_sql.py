@@ -190,3 +190,21 @@ SELECT count(*) AS silver_rows, CAST(23 AS INTEGER) AS silver_columns, CAST(5 AS
 
 SILVER_BY_YEAR_SQL = f"""{ALL_STAGES}
 SELECT year, count(*) AS row_count, CAST(sum(revenue) AS DECIMAL(18,2)) AS total_revenue FROM silver GROUP BY year"""
+
+
+def _ambiguous(sep: str) -> str:
+    shape = f"[0-9]{{2}}{sep}[0-9]{{2}}{sep}[0-9]{{4}}"
+    mf = f"CAST(try_strptime(transaction_date, '%m{sep}%d{sep}%Y') AS DATE)"
+    df = f"CAST(try_strptime(transaction_date, '%d{sep}%m{sep}%Y') AS DATE)"
+    return (
+        f"SELECT source, '{sep}' AS separator, count(*) AS ambiguous_rows, "
+        f"count_if({mf} > CAST(loaded_at AS DATE)) AS month_first_after_landing, "
+        f"count_if({df} > CAST(loaded_at AS DATE)) AS day_first_after_landing "
+        f"FROM conformed WHERE regexp_full_match(transaction_date, '{shape}') AND {mf} IS NOT NULL "
+        f"AND {df} IS NOT NULL AND {mf} <> {df} GROUP BY source"
+    )
+
+
+AMBIGUOUS_DATE_AUDIT_SQL = f"""{with_stages('conformed')}
+{_ambiguous('-')}
+UNION ALL {_ambiguous('/')}"""
