@@ -576,3 +576,8 @@ def landing_delay_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 def ambiguous_date_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Ambiguous day-month dates per feed, and how often each reading lands after the row did."""
     return quality.ambiguous_date_counts(conform_feeds(load_sources(spark, folder).feeds))
+
+
+def customer_repeat_rate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, the share of pseudonymised customers who bought more than once."""
+    return reports.repeat_customers_by_city(silver(spark, folder))

@@ -149,6 +149,20 @@ def landing_delay_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+def repeat_customers_by_city(silver: DataFrame, sentinel: str = "MASKED_NONE") -> DataFrame:
+    """Per city: pseudonymised customers, those with two or more sale lines, and their share.
+
+    Lines without a contact (the sentinel) are left out, since they cannot be
+    told apart. Two aggregation levels: (city, customer), then city.
+    """
+    known = silver.where(F.col("email_masked") != sentinel)
+    per_customer = known.groupBy("city", "email_masked").agg(F.count(F.lit(1)).alias("_lines"))
+    out = per_customer.groupBy("city").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_lines") >= 2).alias("repeat_customers")
+    )
+    return out.withColumn("repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double"))
+
+
 def approx_customers_by_city(silver: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per city: exact transactions and an HLL-sketch estimate of distinct ``email_masked`` customers.
 

@@ -109,3 +109,9 @@ SELECT CASE WHEN delay IS NULL THEN 'undated' WHEN delay < 0 THEN 'landed_before
             WHEN delay <= 7 THEN '2-7' WHEN delay <= 30 THEN '8-30' WHEN delay <= 120 THEN '31-120' ELSE 'over_120' END AS delay_bucket,
   count(*) AS row_count, {MONEY_SUM} AS total_revenue, CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM delays GROUP BY 1"""
+
+CUSTOMER_REPEAT_RATE_SQL = f"""{SILVER},
+per_customer AS (SELECT city, email_masked, count(*) AS lines FROM silver WHERE email_masked <> 'MASKED_NONE' GROUP BY city, email_masked)
+SELECT city, count(*) AS customers, count_if(lines >= 2) AS repeat_customers,
+  CAST(count_if(lines >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_rate
+FROM per_customer GROUP BY city"""
