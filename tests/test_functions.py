@@ -185,3 +185,26 @@ def test_union_and_dedup(spark):
     assert d.count() == 2
     with pytest.raises(Exception):
         union_sources(a, spark.createDataFrame([(1,)], "k int")).collect()
+
+
+def test_discount_as_amount(spark):
+    df = spark.createDataFrame([(100.0, 2, 10.0), (1.005, 1, 0.0)], "price double, quantity bigint, discount double")
+    got = [r[0] for r in df.select(line_revenue(F.col("price"), F.col("quantity"), F.col("discount"), kind="amount")).collect()]
+    assert got == [Decimal("180.00"), Decimal("1.01")]
+    with pytest.raises(ValueError):
+        line_revenue(F.col("price"), F.col("quantity"), F.col("discount"), kind="percent")
+
+
+def test_enrich_can_carry_dimension_names(spark):
+    from tillroll.operators.pricing import enrich
+
+    facts = spark.createDataFrame([("T1", 1), ("T2", 9), ("T3", None)], "transaction_id string, product_id bigint")
+    dim = spark.createDataFrame([(1, "Laptop", "Electronics", 100.0)], "product_id bigint, product_name string, category string, price double")
+    out = enrich(facts, dim, columns=["product_name", "category"])
+    assert out.columns == ["product_id", "transaction_id", "product_name", "category"]
+    rows = sorted((r.transaction_id, r.product_name) for r in out.collect())
+    assert rows == [("T1", "Laptop"), ("T2", None), ("T3", None)]
+    # Without the size check the optimizer chooses the join; the rows are the same.
+    assert sorted(map(tuple, enrich(facts, dim, columns=["category"], broadcast_max_rows=None).collect()), key=str) == sorted(
+        map(tuple, enrich(facts, dim, columns=["category"]).collect()), key=str
+    )
