@@ -84,3 +84,17 @@ def test_stop_during_a_run_then_restart(spark):
     everything = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
     expected = build_silver({"feed": everything}, products)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_dedup_state_stays_bounded_by_the_watermark(spark):
+    root = f"{ss.checkpoint_root(spark)}/test-state-{uuid.uuid4().hex[:8]}"
+    products = spark.createDataFrame([(1, 100.0), (2, 250.0)], "product_id bigint, price double")
+    schema = _rows(spark, 0).schema
+    _land(spark, root, range(0, 8))
+    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
+    query = ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint")
+    query.awaitTermination()
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    # Each drop adds three distinct raw rows; rows more than a day behind the newest drop are evicted.
+    assert max(held) <= 3 * 3
+    assert ss.read_silver_output(spark, f"{root}/silver", stream.schema).count() == 16
