@@ -67,3 +67,12 @@ def test_imputation_reads_the_words_of_unseen_names(spark):
     silver = spark.createDataFrame(rows, "transaction_id string, product_name string, category string")
     got = {r.transaction_id: r.predicted_category for r in impute_category(silver).collect()}
     assert got["U1"] == "Kitchen" and got["U2"] == "Electronics" and got["U3"] in ("Kitchen", "Electronics")
+
+
+def test_customer_sketches_merge_to_the_same_estimate(spark, small_dir):
+    silver = jobs.silver(spark, small_dir)
+    direct = {r.city: r.unique_customers_estimate for r in reports.approx_customers_by_city(silver).collect()}
+    # Sketch each year separately, then merge: the union of the parts estimates the whole.
+    parts = reports.customer_sketches(silver, keys=("city", "year"))
+    merged = parts.groupBy("city").agg(F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("estimate"))
+    assert {r.city: r.estimate for r in merged.collect()} == direct
