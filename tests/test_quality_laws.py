@@ -58,3 +58,19 @@ def test_silver_laws(spark, folder):
     assert s.where((F.col("revenue") < 0) | F.col("revenue").isNull()).count() == 0
     again = jobs.silver(spark, folder)
     assert sorted(map(tuple, s.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_period_slices_equal_reports_on_the_slice(spark, small_dir):
+    from tillroll.operators import reports
+
+    s = jobs.silver(spark, small_dir)
+    by_year = {r.year: tuple(r)[1:] for r in reports.kpis_by_year(s).collect()}
+    assert by_year[2023] == tuple(reports.kpi_summary(reports.slice_period(s, year=2023)).first())
+    split = {(r.sales_channel, r.total_revenue, r.transaction_count) for r in reports.channel_split_by_year(s).where(F.col("year") == 2024).collect()}
+    assert split == {tuple(r) for r in reports.revenue_by_channel(reports.slice_period(s, year=2024)).collect()}
+    quarter = {tuple(r)[1:] for r in reports.category_revenue_by_quarter(s).where(F.col("quarter") == 4).collect()}
+    assert quarter == {tuple(r) for r in reports.revenue_by_category(reports.slice_period(s, quarter=4)).collect()}
+    city_q = {tuple(r)[1:] for r in reports.city_revenue_by_quarter(s).where(F.col("quarter") == 1).collect()}
+    assert city_q == {tuple(r) for r in reports.revenue_by_city(reports.slice_period(s, quarter=1)).collect()}
+    per_pair = reports.category_product_revenue(s).groupBy("product_name").agg(F.sum("units_sold").alias("u"), F.sum("total_revenue").alias("t"))
+    assert {(r.product_name, r.u, r.t) for r in per_pair.collect()} == {tuple(r) for r in reports.product_sales(s).collect()}
