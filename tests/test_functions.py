@@ -208,3 +208,16 @@ def test_enrich_can_carry_dimension_names(spark):
     assert sorted(map(tuple, enrich(facts, dim, columns=["category"], broadcast_max_rows=None).collect()), key=str) == sorted(
         map(tuple, enrich(facts, dim, columns=["category"]).collect()), key=str
     )
+
+
+def test_rank_ties_and_top_n_tie_break(spark):
+    from tillroll.operators.reports import rank_by, top_n
+
+    df = spark.createDataFrame(
+        [("b", Decimal("5.00")), ("a", Decimal("5.00")), (None, Decimal("5.00")), ("c", Decimal("3.00")), ("d", Decimal("1.00"))],
+        "product_name string, total_revenue decimal(18,2)",
+    )
+    ranks = {r.product_name: r.revenue_rank for r in rank_by(df).collect()}
+    assert ranks == {"a": 1, "b": 1, None: 1, "c": 4, "d": 5}
+    top = [(r.position, r.product_name) for r in top_n(df, "product_name", 4).collect()]
+    assert top == [(1, "a"), (2, "b"), (3, None), (4, "c")]
