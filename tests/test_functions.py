@@ -221,3 +221,12 @@ def test_rank_ties_and_top_n_tie_break(spark):
     assert ranks == {"a": 1, "b": 1, None: 1, "c": 4, "d": 5}
     top = [(r.position, r.product_name) for r in top_n(df, "product_name", 4).collect()]
     assert top == [(1, "a"), (2, "b"), (3, None), (4, "c")]
+
+
+def test_share_is_null_when_the_total_is_zero(spark):
+    from tillroll.operators.reports import with_share
+
+    zero = spark.createDataFrame([("Online", Decimal("0.00")), ("Offline", Decimal("0.00"))], "sales_channel string, total_revenue decimal(18,2)")
+    assert [r.revenue_share for r in with_share(zero).collect()] == [None, None]
+    some = spark.createDataFrame([("Online", Decimal("3.00")), ("Offline", Decimal("1.00"))], "sales_channel string, total_revenue decimal(18,2)")
+    assert sorted(r.revenue_share for r in with_share(some).collect()) == [0.25, 0.75]
