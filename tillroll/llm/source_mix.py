@@ -87,7 +87,8 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
     )
     runs = drawn.unionByName(missing.where("slots > 0")).join(sources, "source_no").where("first < draws")
     last = F.least(F.col("first") + F.col("slots"), F.col("draws")) - 1
-    turns = runs.select("source_no", "shard", "blocks", F.explode(F.sequence("first", last)).alias("turn"))
+    # Few short rows become many slots here, so they are dealt out before.
+    turns = runs.repartition(total // (16 * SLOTS_PER_SHARD) + 1, "shard", "source_no").select("source_no", "shard", "blocks", F.explode(F.sequence("first", last)).alias("turn"))
     key = F.xxhash64(F.lit(seed), F.col("source_no"), (F.col("turn") / F.col("blocks")).cast("long"))
     turns = turns.select("source_no", "shard", "blocks", (F.col("turn") % F.col("blocks")).alias("place"), key.alias("key"))
     return turns.select("shard", "source_no", permuted(F.col("place"), F.col("blocks"), F.col("key")).alias("block"))
