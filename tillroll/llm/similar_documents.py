@@ -27,7 +27,7 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.scratch import saved, with_outputs
 
 #: Shingles that one task counts at once.
-GROUP_SHINGLES = 2_000_000
+GROUP_SHINGLES = 250_000
 BLOCK_BYTES = 6 << 20
 BROADCAST_ROWS = 1_000_000
 
@@ -215,8 +215,11 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     apart = front.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed_groups = apart.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
     apart = saved(apart.join(mixed_groups, "shingle"), "mixed-groups")
-    rest = apart.alias("x").join(apart.alias("y"), "shingle").where("x.node < y.node and x.root <> y.root").where(_can_link("x", "y", percent))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    apart = apart.join(apart.groupBy("node").agg(F.collect_list("shingle").alias("own")), "node")
+    # A pair meets in each group that it shares; only the first one counts.
+    first_meeting = F.col("shingle") == F.array_min(F.array_intersect("x.own", "y.own"))
+    rest = apart.alias("x").join(apart.alias("y"), "shingle").where("x.node < y.node and x.root <> y.root").where(_can_link("x", "y", percent)).where(first_meeting)
+    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).join(pairs, ["a", "b"], "left_anti")
     more = saved(_verified(saved(rest, "remaining-pairs"), bodies, percent), "remaining-links")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
