@@ -98,7 +98,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", ro
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("place", "label", "text")
     found = found.mapInArrow(_feature_rows, "place long, label double, ids binary, sums binary")
     one = found.repartition(1).sortWithinPartitions("place", "ids").mapInArrow(_learn, "weights binary")
-    return np.frombuffer(one.first()["weights"], np.float32)
+    learned = one.first()
+    return np.frombuffer(learned["weights"], np.float32) if learned else np.zeros((1 << FEATURE_BITS) + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
