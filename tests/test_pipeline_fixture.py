@@ -224,12 +224,20 @@ def test_same_results_with_ansi_off(spark, silver):
     assert got == expected
 
 
-def test_huge_values_drop_as_revenue_null_instead_of_failing(spark):
-    # A made-up line with a price beyond the exact price type.
-    raw = feeds(spark)["feed_1"].limit(1).withColumn("price", F.lit(1e12)).withColumn("transaction_id", F.lit("HUGE"))
-    st = silver_stages({"feed_1": raw}, products(spark))
-    assert st.priced.first().revenue is None
-    assert st.silver.count() == 0
+def test_large_values_keep_their_revenue(spark):
+    # Made-up lines with prices beyond those of any real sale.
+    raw = feeds(spark)["feed_1"].limit(1).withColumn("quantity", F.lit(1)).withColumn("discount", F.lit(0.0))
+    st = silver_stages({"feed_1": raw.withColumn("price", F.lit(1e12))}, products(spark))
+    assert [r.revenue for r in st.silver.collect()] == [D("1000000000000.00")]
+    with pytest.raises(Exception, match="revenue exceeds decimal"):
+        silver_stages({"feed_1": raw.withColumn("price", F.lit(1e17))}, products(spark)).silver.collect()
+
+
+@pytest.mark.parametrize("field", ["YEAR=300000", "YEAR=0", "MONTH=2147483647", "MONTH=12", "DAY_OF_MONTH=32"])
+def test_calendar_texts_out_of_range_leave_silver_whole(spark, field):
+    text = ",".join([field, "YEAR=2024", "MONTH=1", "DAY_OF_MONTH=3"])
+    raw = feeds(spark)["feed_1"].limit(1).withColumns({"transaction_date": F.lit(text), "quantity": F.lit(1), "price": F.lit(2.0), "discount": F.lit(0.0)})
+    assert [r.year for r in silver_stages({"feed_1": raw}, products(spark)).silver.collect()] == [None]
 
 
 def test_refresh_stops_on_missing_column_or_header_collision(spark):

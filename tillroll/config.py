@@ -86,7 +86,11 @@ MASKED_NONE = "MASKED_NONE"
 # Exact money: prices to 4 places, discounts to 6, stored revenue to 2.
 PRICE_TYPE = T.DecimalType(14, 4)
 DISCOUNT_TYPE = T.DecimalType(9, 6)
-QUANTITY_TYPE = T.DecimalType(12, 0)
+QUANTITY_TYPE = T.DecimalType(12, 3)
+# For the rare lines with values beyond the types above.
+LARGE_PRICE_TYPE = T.DecimalType(20, 4)
+LARGE_DISCOUNT_TYPE = T.DecimalType(16, 6)
+LARGE_QUANTITY_TYPE = T.DecimalType(18, 3)
 MONEY_TYPE = T.DecimalType(18, 2)
 
 # Silver column order, as published.

@@ -49,14 +49,15 @@ def _calendar_field(c: Column, name: str) -> Column:
 def parse_calendar_dump(c: Column) -> Column:
     """Date held in a stringified Java calendar, from its YEAR, MONTH and DAY_OF_MONTH fields.
 
-    MONTH is zero-based. A missing or non-integer field, or a date that does not
-    exist, gives NULL.
+    MONTH is zero-based. A missing or non-integer field, a number out of range, or
+    a date that does not exist, gives NULL.
     """
     year = _calendar_field(c, "YEAR")
-    month = _calendar_field(c, "MONTH") + 1
+    month = _calendar_field(c, "MONTH")
     day = _calendar_field(c, "DAY_OF_MONTH")
     zero = F.lit(0)
-    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
+    possible = year.between(1, 9999) & month.between(0, 11) & day.between(1, 31)
+    return F.when(possible, F.try_make_timestamp_ntz(year, month + 1, day, zero, zero, zero).cast("date"))
 
 
 def resolve_date_column(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:

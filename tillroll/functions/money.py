@@ -12,8 +12,17 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from tillroll.config import DISCOUNT_TYPE, MONEY_TYPE, PRICE_TYPE, QUANTITY_TYPE
+from pyspark.sql import types as T
+
+from tillroll.config import (
+    DISCOUNT_TYPE,
+    LARGE_DISCOUNT_TYPE,
+    LARGE_PRICE_TYPE,
+    LARGE_QUANTITY_TYPE,
+    MONEY_TYPE,
+    PRICE_TYPE,
+    QUANTITY_TYPE,
+)
 
 _INT_UNITS = "decimal(38,0)"
 
@@ -30,21 +39,28 @@ def line_revenue(
     price x (1 - discount) x quantity. With ``kind="amount"`` it is subtracted
     per unit: (price - discount) x quantity. Without a discount column the
     revenue is price x quantity. The product is exact (price to 4 places,
-    discount to 6) and NULL when any input is NULL.
+    discount to 6, quantity to 3). It is NULL when any input is NULL or NaN; a
+    revenue too large for the money type stops the job with an error.
     """
-    # Values too large for the exact types give NULL revenue (and the row is
-    # reported as a revenue drop) instead of failing the job, under any ANSI setting.
-    p = price.try_cast(PRICE_TYPE)
-    q = quantity.try_cast(QUANTITY_TYPE)
-    if discount is None:
-        exact = p * q
-    elif kind == "fraction":
-        exact = p * (F.lit(Decimal(1)) - discount.try_cast(DISCOUNT_TYPE)) * q
-    elif kind == "amount":
-        exact = (p - discount.try_cast(PRICE_TYPE)) * q
-    else:
+    if kind not in ("fraction", "amount"):
         raise ValueError(f"unknown discount kind {kind!r}; use 'fraction' or 'amount'")
-    return F.round(exact, 2).try_cast(MONEY_TYPE)
+
+    def product(price_type: T.DecimalType, quantity_type: T.DecimalType, discount_type: T.DecimalType) -> Column:
+        unit = price.try_cast(price_type)
+        if discount is not None and kind == "fraction":
+            unit = unit * (F.lit(Decimal(1)) - discount.try_cast(discount_type))
+        elif discount is not None:
+            unit = unit - discount.try_cast(price_type)
+        return F.round(unit * quantity.try_cast(quantity_type), 2).try_cast(MONEY_TYPE)
+
+    exact = product(PRICE_TYPE, QUANTITY_TYPE, DISCOUNT_TYPE)
+    large = product(LARGE_PRICE_TYPE, LARGE_QUANTITY_TYPE, LARGE_DISCOUNT_TYPE)
+    inputs = [price, quantity] if discount is None else [price, quantity, discount]
+    known = F.lit(True)
+    for value in inputs:
+        known = known & value.isNotNull() & ~F.isnan(value.try_cast("double"))
+    too_large = F.raise_error(F.concat(F.lit("revenue exceeds decimal(18,2): "), F.concat_ws(" x ", *[v.cast("string") for v in inputs])))
+    return F.coalesce(exact, F.when(known, F.coalesce(large, too_large.cast(MONEY_TYPE))))
 
 
 def money_sum(c: Column) -> Column:

@@ -9,6 +9,8 @@ and then return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -396,7 +398,8 @@ def feed_overlap_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values per column of each conformed feed."""
-    return quality.null_profile(conform_feeds(load_sources(spark, folder).feeds))
+    feeds = load_sources(spark, folder).feeds
+    return quality.null_profile(conform_feeds(feeds), feeds)
 
 
 def audit_date_formats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,22 +419,28 @@ def near_duplicate_transactions_job(spark: SparkSession, folder: str) -> DataFra
 
 # ---- publishing --------------------------------------------------------------------------------
 
+def own_database(job: str, folder: str, database: str | None) -> str:
+    """The database a job publishes to: the one asked for, else one of its own for each source folder."""
+    return database or f"retail_{job}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}"
+
+
 def write_silver_table_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Publish silver as ``retail_silver`` and return it read back."""
     from tillroll.config import SILVER_TABLE
-    from tillroll.sources.tables import DEFAULT_DATABASE, publish
+    from tillroll.sources.tables import publish
 
-    return publish(spark, silver(spark, folder), SILVER_TABLE, database or DEFAULT_DATABASE)
+    return publish(spark, silver(spark, folder), SILVER_TABLE, own_database("silver", folder, database))
 
 
 def write_gold_tables_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    """Publish the gold tables computed from silver; one row per table with its revenue total."""
+    """Publish silver once and the gold tables computed from it; one row per table with its revenue total."""
+    from tillroll.config import SILVER_TABLE
     from tillroll.plans.refresh import GOLD_REVENUE_COLUMN, gold_summary, gold_tables
-    from tillroll.sources.tables import DEFAULT_DATABASE, write_table
+    from tillroll.sources.tables import publish, write_table
 
-    db = database or DEFAULT_DATABASE
+    db = own_database("gold", folder, database)
     written = {}
-    for name, gold in gold_tables(silver(spark, folder)).items():
+    for name, gold in gold_tables(publish(spark, silver(spark, folder), SILVER_TABLE, db)).items():
         write_table(gold, name, db)
         written[name] = GOLD_REVENUE_COLUMN[name]
     return gold_summary(spark, db, written)
@@ -442,7 +451,7 @@ def export_silver_csv_job(spark: SparkSession, folder: str, path: str | None = N
     from tillroll.sources.tables import default_export_path, export_csv, read_csv_export
 
     s = silver(spark, folder)
-    target = path or default_export_path(spark)
+    target = path or default_export_path(spark, own_database("export", folder, None))
     export_csv(s, target)
     return read_csv_export(spark, target, s.schema)
 
@@ -458,9 +467,8 @@ def full_refresh_job(spark: SparkSession, folder: str, database: str | None = No
 def list_published_tables_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Run a refresh, then list the tables it published."""
     from tillroll.plans.refresh import published_tables, refresh
-    from tillroll.sources.tables import DEFAULT_DATABASE
 
-    db = database or DEFAULT_DATABASE
+    db = own_database("listing", folder, database)
     refresh(spark, load_sources(spark, folder), db).collect()
     return published_tables(spark, db)
 
@@ -469,9 +477,9 @@ def audit_published_tables_job(spark: SparkSession, folder: str, database: str |
     """Run a refresh, then report silver's size and the number of gold tables written."""
     from tillroll.config import SILVER_TABLE
     from tillroll.plans.refresh import refresh
-    from tillroll.sources.tables import DEFAULT_DATABASE, read_table
+    from tillroll.sources.tables import read_table
 
-    db = database or DEFAULT_DATABASE
+    db = own_database("audit", folder, database)
     counts = refresh(spark, load_sources(spark, folder), db).collect()
     gold = sum(1 for r in counts if r.table_name != SILVER_TABLE)
     saved = read_table(spark, SILVER_TABLE, db)
@@ -485,27 +493,27 @@ def audit_published_tables_job(spark: SparkSession, folder: str, database: str |
 # Checks over the published views; each returns one row (check_name, observed, expected, passed).
 PUBLISHED_VIEW_CHECKS_SQL = """
 SELECT 'category_total_equals_silver' AS check_name,
-       CAST((SELECT SUM(total_revenue) FROM gold_revenue_by_category) AS STRING) AS observed,
-       CAST((SELECT SUM(revenue) FROM retail_silver) AS STRING) AS expected
+       CAST((SELECT SUM(total_revenue) FROM {gold_revenue_by_category}) AS STRING) AS observed,
+       CAST((SELECT SUM(revenue) FROM {retail_silver}) AS STRING) AS expected
 UNION ALL
 SELECT 'city_total_equals_silver',
-       CAST((SELECT SUM(total_revenue) FROM gold_revenue_by_city) AS STRING),
-       CAST((SELECT SUM(revenue) FROM retail_silver) AS STRING)
+       CAST((SELECT SUM(total_revenue) FROM {gold_revenue_by_city}) AS STRING),
+       CAST((SELECT SUM(revenue) FROM {retail_silver}) AS STRING)
 UNION ALL
 SELECT 'product_units_equal_silver',
-       CAST((SELECT SUM(units_sold) FROM gold_top_products) AS STRING),
-       CAST((SELECT SUM(quantity) FROM retail_silver) AS STRING)
+       CAST((SELECT SUM(units_sold) FROM {gold_top_products}) AS STRING),
+       CAST((SELECT SUM(quantity) FROM {retail_silver}) AS STRING)
 UNION ALL
 SELECT 'monthly_count_equals_silver',
-       CAST((SELECT SUM(transaction_count) FROM gold_monthly_trend) AS STRING),
-       CAST((SELECT COUNT(*) FROM retail_silver) AS STRING)
+       CAST((SELECT SUM(transaction_count) FROM {gold_monthly_trend}) AS STRING),
+       CAST((SELECT COUNT(*) FROM {retail_silver}) AS STRING)
 UNION ALL
 SELECT 'no_negative_revenue',
-       CAST((SELECT COUNT(*) FROM retail_silver WHERE revenue < 0 OR revenue IS NULL) AS STRING),
+       CAST((SELECT COUNT(*) FROM {retail_silver} WHERE revenue < 0 OR revenue IS NULL) AS STRING),
        '0'
 UNION ALL
 SELECT 'no_nonpositive_quantity',
-       CAST((SELECT COUNT(*) FROM retail_silver WHERE quantity <= 0 OR quantity IS NULL) AS STRING),
+       CAST((SELECT COUNT(*) FROM {retail_silver} WHERE quantity <= 0 OR quantity IS NULL) AS STRING),
        '0'
 """
 
@@ -513,21 +521,21 @@ SELECT 'no_nonpositive_quantity',
 def query_published_views_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Refresh, register the published tables as views and run the validation SQL over them."""
     from tillroll.plans.refresh import published_tables, refresh
-    from tillroll.sources.tables import DEFAULT_DATABASE, read_table, register_views
+    from tillroll.sources.tables import read_table
 
-    db = database or DEFAULT_DATABASE
+    db = own_database("views", folder, database)
     refresh(spark, load_sources(spark, folder), db).collect()
     names = [r.table_name for r in published_tables(spark, db).collect()]
-    register_views(spark, {n: read_table(spark, n, db) for n in names})
-    checks = spark.sql(PUBLISHED_VIEW_CHECKS_SQL)
+    # Views of this one statement; other jobs of the session don't see them.
+    checks = spark.sql(PUBLISHED_VIEW_CHECKS_SQL, **{n: read_table(spark, n, db) for n in names})
     return checks.withColumn("passed", F.col("observed") == F.col("expected"))
 
 
 def write_silver_partitioned_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Publish silver partitioned by year; one row per year read back with rows and revenue."""
-    from tillroll.sources.tables import DEFAULT_DATABASE, PARTITIONED_SILVER_TABLE, read_table, write_table
+    from tillroll.sources.tables import PARTITIONED_SILVER_TABLE, read_table, write_table
 
-    db = database or DEFAULT_DATABASE
+    db = own_database("by_year", folder, database)
     write_table(silver(spark, folder), PARTITIONED_SILVER_TABLE, db, partition_by=("year",))
     saved = read_table(spark, PARTITIONED_SILVER_TABLE, db)
     return saved.groupBy("year").agg(
@@ -555,12 +563,9 @@ def incremental_drop_merge_job(spark: SparkSession, folder: str, database: str |
     By default the tables live in a database named after the source folder, so
     each source keeps its own record of applied drops and a rerun is a no-op.
     """
-    import hashlib
-
     from tillroll.plans.incremental import apply_drops
 
-    db = database or "retail_incremental_" + hashlib.sha256(folder.encode()).hexdigest()[:10]
-    return apply_drops(spark, load_sources(spark, folder), db)
+    return apply_drops(spark, load_sources(spark, folder), own_database("incremental", folder, database))
 
 
 def payment_method_split_job(spark: SparkSession, folder: str) -> DataFrame:

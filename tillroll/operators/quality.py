@@ -45,19 +45,14 @@ def header_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
 def source_counts(tagged: DataFrame, column_counts: Mapping[str, int], combined_columns: int) -> DataFrame:
     """Rows and columns per input and for their combination, in one aggregation.
 
-    ``tagged`` is the stacked feeds with a ``source`` column; the rollup's
-    grand-total row is the combined count, so it equals the sum by construction
-    of the same scan.
+    ``tagged`` is the stacked feeds with a ``source`` column and
+    ``column_counts`` names every feed, so a feed without rows shows up with 0.
     """
-    counts = tagged.rollup("source").agg(F.count(F.lit(1)).alias("row_count"))
-    columns = F.lit(combined_columns)
-    for name, n in column_counts.items():
-        columns = F.when(F.col("source") == name, F.lit(n)).otherwise(columns)
-    return counts.select(
-        F.coalesce(F.col("source"), F.lit("combined")).alias("source"),
-        F.col("row_count"),
-        F.when(F.col("source").isNull(), F.lit(combined_columns)).otherwise(columns).cast("int").alias("column_count"),
-    )
+    counts = tagged.groupBy("source").agg(F.count(F.lit(1)).alias("row_count"))
+    every = tagged.sparkSession.createDataFrame(list(column_counts.items()), "source string, column_count int")
+    per_feed = every.join(counts, "source", "left").select("source", F.coalesce("row_count", F.lit(0)).alias("row_count"), "column_count")
+    combined = per_feed.agg(F.lit("combined").alias("source"), F.sum("row_count").alias("row_count"), F.lit(combined_columns).cast("int").alias("column_count"))
+    return per_feed.unionByName(combined)
 
 
 def duplicate_counts(union: DataFrame) -> DataFrame:
@@ -210,8 +205,11 @@ def _profile(df: DataFrame, keys: list[str], metrics: list[tuple[str, list[tuple
     return agg.select(*keys, F.explode("_m").alias("_p")).select(*keys, "_p.*")
 
 
-def null_profile(df: DataFrame, source: str = "source") -> DataFrame:
-    """Per source and column: rows, NULLs, and blanks (text that is empty or only U+0020 spaces)."""
+def null_profile(df: DataFrame, sources: Iterable[str] = (), source: str = "source") -> DataFrame:
+    """Per source and column: rows, NULLs, and blanks (text that is empty or only U+0020 spaces).
+
+    Each of ``sources`` has its rows also when it is empty, with counts of 0.
+    """
     metrics = []
     for f in df.schema.fields:
         if f.name == source:
@@ -219,7 +217,13 @@ def null_profile(df: DataFrame, source: str = "source") -> DataFrame:
         c = F.col(f.name)
         blank = _count_if(F.trim(c) == "") if isinstance(f.dataType, T.StringType) else F.lit(0).cast("bigint")
         metrics.append((f.name, [("row_count", F.count(F.lit(1))), ("null_count", _count_if(c.isNull())), ("blank_count", blank)]))
-    return _profile(df, [source], metrics)
+    found = _profile(df, [source], metrics)
+    names = [(s, name) for s in sources for name, _ in metrics]
+    if not names:
+        return found
+    every = df.sparkSession.createDataFrame(names, f"{source} string, column_name string")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_count", "blank_count")]
+    return every.join(found, [source, "column_name"], "full").select(source, "column_name", *counts)
 
 
 def date_format_counts(df: DataFrame, column: str = "transaction_date") -> DataFrame:
@@ -227,19 +231,26 @@ def date_format_counts(df: DataFrame, column: str = "transaction_date") -> DataF
     return df.groupBy(date_layout(F.col(column)).alias("date_format")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# A run of ten or more digits standing on its own, as a phone number is written.
-# Digits inside a longer alphanumeric token, such as a hex digest, do not count.
-PHONE_RUN_PATTERN = r"(?<![0-9A-Za-z])[0-9]{10,}(?![0-9A-Za-z])"
+# A run of ten or more digits, whatever stands next to it, may be a phone number.
+PHONE_RUN_PATTERN = r"[0-9]{10,}"
+# A SHA-256 digest may hold such a run by chance.
+DIGEST_PATTERN = r"^[0-9a-f]{64}$"
 
 
-def pii_exposure(df: DataFrame) -> DataFrame:
-    """Per text column: values containing ``@`` and values containing a free-standing run of ten or more digits."""
+def pii_exposure(df: DataFrame, digests: Iterable[str] = ("email_masked", "phone_masked")) -> DataFrame:
+    """Per text column: values containing ``@`` and values containing a run of ten or more digits.
+
+    In the columns ``digests`` a value that is wholly a SHA-256 digest counts as neither.
+    """
     metrics = []
     for f in df.schema.fields:
         if not isinstance(f.dataType, T.StringType):
             continue
         c = F.col(f.name)
-        metrics.append((f.name, [("rows_with_email", _count_if(c.contains("@"))), ("rows_with_phone", _count_if(c.rlike(PHONE_RUN_PATTERN)))]))
+        phone = c.rlike(PHONE_RUN_PATTERN)
+        if f.name in digests:
+            phone = phone & ~c.rlike(DIGEST_PATTERN)
+        metrics.append((f.name, [("rows_with_email", _count_if(c.contains("@"))), ("rows_with_phone", _count_if(phone))]))
     return _profile(df, [], metrics)
 
 

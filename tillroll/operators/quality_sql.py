@@ -150,11 +150,18 @@ SELECT {date_layout_sql('transaction_date')} AS date_format, count(*) AS row_cou
 SILVER_TEXT_COLUMNS = ("transaction_id", "product_name", "category", "city", "payment_method", "sales_channel",
                        "customer_name", "customer_email", "customer_phone", "month_name", "day_of_week",
                        "email_masked", "phone_masked")
-PHONE_RUN = "(^|[^0-9A-Za-z])[0-9]{10,}($|[^0-9A-Za-z])"
+PHONE_RUN = "[0-9]{10,}"
+
+
+def digest_excepted(column: str) -> str:
+    """In the masked columns a whole SHA-256 digest is no phone number."""
+    return f" AND NOT regexp_full_match({column}, '[0-9a-f]{{64}}')" if column.endswith("_masked") else ""
+
+
 PII_EXPOSURE_AUDIT_SQL = f"""{ALL_STAGES}
 """ + "\nUNION ALL ".join(
     f"SELECT '{c}' AS column_name, count_if(contains({c}, '@')) AS rows_with_email, "
-    f"count_if(regexp_matches({c}, '{PHONE_RUN}')) AS rows_with_phone FROM silver"
+    f"count_if(regexp_matches({c}, '{PHONE_RUN}'){digest_excepted(c)}) AS rows_with_phone FROM silver"
     for c in SILVER_TEXT_COLUMNS
 )
 
