@@ -50,7 +50,7 @@ def line_revenue(
         if discount is not None and kind == "fraction":
             unit = unit * (F.lit(Decimal(1)) - discount.try_cast(discount_type))
         elif discount is not None:
-            unit = unit - discount.try_cast(price_type)
+            unit = unit - discount.try_cast(discount_type)
         return F.round(unit * quantity.try_cast(quantity_type), 2).try_cast(MONEY_TYPE)
 
     exact = product(PRICE_TYPE, QUANTITY_TYPE, DISCOUNT_TYPE)

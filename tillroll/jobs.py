@@ -10,6 +10,7 @@ and then return what they wrote, read back.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_CONFIG
 from tillroll.functions.dates import parse_calendar_dump, parse_date
 from tillroll.operators import quality, reports
+from tillroll.operators.cleaning import latest_by_key
+from tillroll.operators.pricing import with_standard_products
 from tillroll.plans.silver import SilverStages, classified_rows, price_flagged_rows, silver_stages
 from tillroll.sources.feeds import conform_feeds, conform_products, load_sources
 
@@ -42,6 +45,17 @@ def silver(spark: SparkSession, folder: str) -> DataFrame:
     return stages(spark, folder).silver
 
 
+def silver_standard_products_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with each product's standard name and category, so reports need not rely on labels as typed."""
+    products = conform_products(load_sources(spark, folder).products)
+    return with_standard_products(silver(spark, folder), products, DEFAULT_CONFIG.category_mapping)
+
+
+def revenue_by_standard_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category as the product table defines it."""
+    return reports.revenue_by_standard_category(silver_standard_products_job(spark, folder))
+
+
 # ---- silver building, stage by stage ---------------------------------------------------------
 
 def conform_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,6 +145,17 @@ def revenue_undiscounted_job(spark: SparkSession, folder: str) -> DataFrame:
     return silver_stages(feeds, src.products, DEFAULT_CONFIG).silver
 
 
+def revenue_amount_discount_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver for feeds whose discount is an amount off each unit: revenue = (price - discount) x quantity."""
+    src = load_sources(spark, folder)
+    return silver_stages(src.feeds, src.products, replace(DEFAULT_CONFIG, discount_kind="amount")).silver
+
+
+def resolve_rekeyed_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with one row per sale, the copy that landed last."""
+    return latest_by_key(silver(spark, folder))
+
+
 def _date_texts(spark: SparkSession, folder: str) -> DataFrame:
     texts = conform_feeds(load_sources(spark, folder).feeds).select(F.col("transaction_date").alias("date_text"))
     return texts.where(F.col("date_text").isNotNull()).distinct()

@@ -145,3 +145,9 @@ def map_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFr
     for old, new in mapping.items():
         expr = (F.when(c == old, F.lit(new)) if expr is None else expr.when(c == old, F.lit(new)))
     return df.withColumn(column, expr.otherwise(c))
+
+
+def latest_by_key(df: DataFrame, key: str = "transaction_id", order: str = "loaded_at") -> DataFrame:
+    """One whole row for each ``key``: the one with the latest ``order``, and of several the one with the largest hash."""
+    row = F.struct(*df.columns)
+    return df.groupBy(F.col(key).alias("of_key")).agg(F.max_by(row, F.struct(order, F.xxhash64(*df.columns))).alias("row")).select("row.*")

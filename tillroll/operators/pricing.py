@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue
+from tillroll.operators.cleaning import map_values, standardize_text
 
 STANDARD_PRICE = "standard_product_price"
 
@@ -46,6 +47,18 @@ def enrich(
     return df.join(right, on=on, how="left")
 
 
+def with_standard_products(sales: DataFrame, products: DataFrame, category_mapping: Mapping[str, str]) -> DataFrame:
+    """Add ``standard_product_name`` and ``standard_category`` from the product table to every sale.
+
+    Both are cleaned like the sales' own labels, and NULL where the product is
+    unknown or its label is missing.
+    """
+    names = map_values(standardize_text(products.select("product_id", "product_name", "category")), "category", category_mapping)
+    names = names.withColumnsRenamed({"product_name": "standard_product_name", "category": "standard_category"})
+    joined = enrich(sales, names)
+    return joined.select(*sales.columns, "standard_product_name", "standard_category")
+
+
 def backfill(df: DataFrame, column: str = "price", fallback: str = STANDARD_PRICE) -> DataFrame:
     """Where ``column`` is NULL or NaN take ``fallback``; zero and negative values stay. Drops ``fallback``."""
     c = F.col(column)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.config import UNKNOWN
 from tillroll.functions.money import exact_ratio, money_sum, percent_change
 
 
@@ -40,6 +41,12 @@ def revenue_by_category(silver: DataFrame) -> DataFrame:
     return by_revenue(_revenue(silver, ["category"], with_avg=True), "category")
 
 
+def revenue_by_standard_category(sales: DataFrame) -> DataFrame:
+    """Like ``revenue_by_category``, by the product table's ``standard_category``; NULL counts as ``Unknown``."""
+    known = sales.withColumn("standard_category", F.coalesce("standard_category", F.lit(UNKNOWN)))
+    return by_revenue(_revenue(known, ["standard_category"], with_avg=True), "standard_category")
+
+
 def revenue_by_city(silver: DataFrame) -> DataFrame:
     """Per city: total revenue, transactions and exact distinct ``email_masked`` customers.
 
