@@ -28,6 +28,8 @@ from tillroll.llm.scratch import saved, with_outputs
 
 #: Shingles that one task counts at once.
 GROUP_SHINGLES = 250_000
+#: Shared shingles that one task brings together for their sets.
+RANGE_SHINGLES = 1_000_000
 BLOCK_BYTES = 6 << 20
 BROADCAST_ROWS = 1_000_000
 
@@ -84,11 +86,15 @@ def _nodes(data: np.ndarray, offsets: np.ndarray, words: int):
     return size.astype(np.int64), node, shingles, text
 
 
-def _shared(docs: DataFrame, words: int, part: int, groups: int) -> DataFrame:
-    """Shingles that occur in two or more sets: ``node``, ``shingles`` and their ``counts`` (NumPy bytes), several rows for a set.
+def _shared(docs: DataFrame, words: int, part: int, total: int) -> DataFrame:
+    """Shingles that occur in two or more sets, with the number of sets as ``counts``.
 
-    Only shingles in the first of ``part`` equal ranges of hash values count.
+    Only shingles in the first of ``part`` equal ranges of hash values count;
+    there are about ``total`` of them. Each row packs many sets as NumPy bytes:
+    their ``nodes`` and how many of the row's ``shingles`` each has (``sizes``).
+    All rows of a set have the same ``range``.
     """
+    groups, ranges = total // GROUP_SHINGLES + 1, total // RANGE_SHINGLES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,23 +128,54 @@ def _shared(docs: DataFrame, words: int, part: int, groups: int) -> DataFrame:
         _, place, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         counts = counts[place].astype(np.uint32)
         common = np.flatnonzero(counts > 1)
-        common = common[np.argsort(nodes[common], kind="stable")]
         shingles, nodes, counts = shingles[common], nodes[common], counts[common]
-        first = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]])) if len(nodes) else np.empty(0, int)
-        ends = np.append(first[1:], len(nodes))
+        place = nodes.view(np.uint64) % np.uint64(ranges)
+        order = np.lexsort((nodes, place))
+        shingles, nodes, counts, place = shingles[order], nodes[order], counts[order], place[order]
+        rows = []
+        for r in np.unique(place):
+            a, b = np.searchsorted(place, r), np.searchsorted(place, r, "right")
+            own, sizes = np.unique(nodes[a:b], return_counts=True)
+            rows.append((int(r), own.tobytes(), sizes.astype(np.uint32).tobytes(), shingles[a:b].tobytes(), counts[a:b].tobytes()))
+        kinds = {"range": pa.int64(), "nodes": pa.binary(), "sizes": pa.binary(), "shingles": pa.binary(), "counts": pa.binary()}
+        return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+    dealt = docs.select("text").mapInArrow(deal, "group int, shingles binary, places binary, nodes binary")
+    return dealt.groupBy("group").applyInArrow(count, "range long, nodes binary, sizes binary, shingles binary, counts binary")
+
+
+def _unpacked(table: pa.Table, name: str, kind) -> np.ndarray:
+    return np.concatenate([np.frombuffer(b, kind) for b in table[name].to_pylist()])
+
+
+def _shared_numbers(shared: DataFrame) -> DataFrame:
+    """How many shared shingles each ``node`` has, as ``seen``."""
+
+    def add(table: pa.Table) -> pa.Table:
+        nodes, place = np.unique(_unpacked(table, "nodes", np.int64), return_inverse=True)
+        seen = np.bincount(place, _unpacked(table, "sizes", np.uint32), len(nodes))
+        return pa.table({"node": nodes, "seen": seen.astype(np.int64)})
+
+    return shared.select("range", "nodes", "sizes").groupBy("range").applyInArrow(add, "node long, seen long")
+
+
+def _shared_bodies(shared: DataFrame) -> DataFrame:
+    """One row for each ``node`` with its ``shared`` shingles: their number, ``shingles`` and ``counts`` (NumPy bytes)."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        nodes = np.repeat(_unpacked(table, "nodes", np.int64), _unpacked(table, "sizes", np.uint32))
+        order = np.argsort(nodes, kind="stable")
+        shingles, counts = _unpacked(table, "shingles", np.uint64)[order], _unpacked(table, "counts", np.uint32)[order]
+        nodes, first, number = np.unique(nodes[order], return_index=True, return_counts=True)
+        ends = first + number
         return pa.table({
-            "node": pa.array(nodes[first], pa.int64()),
-            "shared": pa.array((ends - first).astype(np.int64)),
+            "node": nodes,
+            "shared": number.astype(np.int64),
             "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
             "counts": pa.array([counts[a:b].tobytes() for a, b in zip(first, ends, strict=True)], pa.binary()),
         })
 
-    dealt = docs.select("text").mapInArrow(deal, "group int, shingles binary, places binary, nodes binary")
-    return dealt.groupBy("group").applyInArrow(count, "node long, shared long, shingles binary, counts binary")
-
-
-def _common(bodies, name: str, kind) -> np.ndarray:
-    return np.concatenate([np.empty(0, kind), *[np.frombuffer(b[name], kind) for b in bodies]])
+    return shared.groupBy("range").applyInArrow(gather, "node long, shared long, shingles binary, counts binary")
 
 
 def _front(sets: DataFrame, percent: int) -> DataFrame:
@@ -147,8 +184,8 @@ def _front(sets: DataFrame, percent: int) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                size, bodies = batch["n_shingles"][row].as_py(), batch["bodies"][row].as_py()
-                shingles, counts = _common(bodies, "shingles", np.uint64), _common(bodies, "counts", np.uint32)
+                size = batch["n_shingles"][row].as_py()
+                shingles, counts = np.frombuffer(batch["shingles"][row].as_py(), np.uint64), np.frombuffer(batch["counts"][row].as_py(), np.uint32)
                 unique = size - len(shingles)
                 length = size - -(-percent * size // 100) + 1 - unique
                 chosen = shingles[np.lexsort((shingles, counts))[:length]].view(np.int64)
@@ -166,14 +203,14 @@ def _can_link(a: str, b: str, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar."""
-    left = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("bodies.shingles").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"), F.col("bodies.shingles").alias("set_b"))
+    left = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("shingles").alias("set_a"))
+    right = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"), F.col("shingles").alias("set_b"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
             for row in range(batch.num_rows):
-                a, b = (np.frombuffer(b"".join(batch[c][row].as_py()), np.uint64) for c in ("set_a", "set_b"))
+                a, b = (np.frombuffer(batch[c][row].as_py(), np.uint64) for c in ("set_a", "set_b"))
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 good[row] = 100 * both >= percent * (batch["size_a"][row].as_py() + batch["size_b"][row].as_py() - both)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
@@ -190,7 +227,7 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     nodes = sets.where("n_shingles > 0").groupBy("node", "n_shingles", "in_range").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
 
     # Order by hash: a partner lacks at most `misses` of a set's shingles, so the others in the range must occur elsewhere.
-    seen = _shared(texts, words, part, total // part // GROUP_SHINGLES + 1).groupBy("node").agg(F.sum("shared").alias("seen"))
+    seen = _shared_numbers(_shared(texts, words, part, total // part))
     misses = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
     hopeful = nodes.join(seen, "node", "left").where(F.coalesce("seen", F.lit(0)) >= F.col("in_range") - misses)
     hopeful = saved(hopeful.select("node", "n_shingles", F.col("first.doc_id").alias("of_doc"), F.col("first.text_hash").alias("of_text")), "hopeful-sets")
@@ -199,7 +236,7 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     same = texts.doc_id.eqNullSafe(hopeful.of_doc) & (texts.text_hash == hopeful.of_text)
     rest = texts.join(F.broadcast(hopeful) if few else hopeful, same, "left_semi")
     left = hopeful.select(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    bodies = _shared(rest, words, 1, left // GROUP_SHINGLES + 1).groupBy("node").agg(F.collect_list(F.struct("shingles", "counts")).alias("bodies"), F.sum("shared").alias("shared"))
+    bodies = _shared_bodies(_shared(rest, words, 1, left))
     bodies = bodies.join(hopeful.select("node", "n_shingles"), "node").where(100 * F.col("shared") >= percent * F.col("n_shingles"))
     bodies = saved(bodies, "shared-shingles")
 
