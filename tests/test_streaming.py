@@ -1,13 +1,15 @@
-"""The streaming silver build ends with the batch build's rows, also across a stop and restart."""
+"""The streaming builds end with the batch builds' rows, also after a restart and with late files."""
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
 
-from pyspark.sql import functions as F
+import pytest
 
+from tillroll.operators import reports
 from tillroll.plans.silver import build_silver
+from tillroll.sources.feeds import landed_near
 from tillroll.streaming import silver_stream as ss
 
 
@@ -31,70 +33,61 @@ def _land(spark, root, drops):
         _rows(spark, d).coalesce(1).write.mode("append").parquet(f"{root}/feed/drop={d:03d}")
 
 
-def test_stream_restart_gives_batch_rows(spark):
-    root = f"{ss.checkpoint_root(spark)}/test-stream-{uuid.uuid4().hex[:8]}"
+def _feeds(spark, root):
     products = spark.createDataFrame([(1, 100.0), (2, 250.0)], "product_id bigint, price double")
-    schema = _rows(spark, 0).schema
-    _land(spark, root, range(0, 3))
-    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
-    ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
-    assert ss.read_silver_output(spark, f"{root}/silver", stream.schema).count() == 6
+    return ss.LandingFeeds({"feed": f"{root}/feed"}, {"feed": _rows(spark, 0).schema}, products, max_files_per_trigger=1)
+
+
+def _expected(spark, root, feeds):
+    everything = spark.read.schema(feeds.schemas["feed"]).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
+    return build_silver({"feed": everything}, feeds.products)
 
-    # New drops land after the stop; the restarted query reads only those.
-    _land(spark, root, range(3, 5))
-    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
-    ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
-    got = ss.read_silver_output(spark, f"{root}/silver", stream.schema)
 
-    everything = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
-    expected = build_silver({"feed": everything}, products)
-    assert got.count() == expected.count() == 10
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
 
 
-def test_stream_gold_by_category_complete_mode(spark):
+def test_restart_and_late_file_give_batch_rows(spark):
+    root = f"{ss.checkpoint_root(spark)}/test-stream-{uuid.uuid4().hex[:8]}"
+    feeds = _feeds(spark, root)
+    # The drop of day 1 lands after all others, and day 2 lands in two files with the same rows.
+    for landed, rows in (([0, 2, 3], 6), ([4, 1, 2], 10)):
+        _land(spark, root, landed)
+        ss.run_silver_stream(spark, feeds, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
+        expected = _expected(spark, root, feeds)
+        got = ss.read_silver_output(spark, f"{root}/silver", expected.schema)
+        assert got.count() == rows
+        assert _sorted(got) == _sorted(expected)
+
+
+@pytest.mark.parametrize(("table", "report"), [("gold_revenue_by_category", reports.revenue_by_category), ("gold_monthly_trend", reports.monthly_trend)])
+def test_gold_follows_restart_and_late_file(spark, table, report):
     root = f"{ss.checkpoint_root(spark)}/test-gold-{uuid.uuid4().hex[:8]}"
-    products = spark.createDataFrame([(1, 100.0), (2, 250.0)], "product_id bigint, price double")
-    schema = _rows(spark, 0).schema
-    _land(spark, root, range(0, 4))
-    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=2)
-    ss.run_gold_stream(ss.gold_by_category(stream), f"{root}/gold", f"{root}/checkpoint").awaitTermination()
-    rows = {r.category: (r.total_revenue, r.transaction_count) for r in spark.read.parquet(f"{root}/gold").collect()}
-    assert rows["Electronics"][1] == 4 and rows["Furniture"][1] == 4
-    assert str(rows["Electronics"][0]) == "720.00"
-    assert spark.read.parquet(f"{root}/gold").where(F.col("category") == "Furniture").first().avg_order_value is not None
+    feeds = _feeds(spark, root)
+    for landed in ([0, 2], [3, 1]):
+        _land(spark, root, landed)
+        ss.run_gold_stream(spark, feeds, table, f"{root}/gold", f"{root}/checkpoint").awaitTermination()
+        expected = report(_expected(spark, root, feeds))
+        assert _sorted(spark.read.parquet(f"{root}/gold/table").select(expected.columns)) == _sorted(expected)
 
 
 def test_stop_during_a_run_then_restart(spark):
     root = f"{ss.checkpoint_root(spark)}/test-stop-{uuid.uuid4().hex[:8]}"
-    products = spark.createDataFrame([(1, 100.0), (2, 250.0)], "product_id bigint, price double")
-    schema = _rows(spark, 0).schema
+    feeds = _feeds(spark, root)
     _land(spark, root, range(0, 6))
-    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
-    query = ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint", available_now=False)
+    query = ss.run_silver_stream(spark, feeds, f"{root}/silver", f"{root}/checkpoint", available_now=False)
     # Stop as soon as the first micro-batch has committed, while drops are still waiting.
     while not query.recentProgress or query.recentProgress[-1]["numInputRows"] == 0:
         query.awaitTermination(0.2)
     query.stop()
-    partial = ss.read_silver_output(spark, f"{root}/silver", stream.schema).count()
-    assert 0 < partial < 12
-    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
-    ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
-    got = ss.read_silver_output(spark, f"{root}/silver", stream.schema)
-    everything = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/feed")
-    expected = build_silver({"feed": everything}, products)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-
-
-def test_dedup_state_stays_bounded_by_the_watermark(spark):
-    root = f"{ss.checkpoint_root(spark)}/test-state-{uuid.uuid4().hex[:8]}"
-    products = spark.createDataFrame([(1, 100.0), (2, 250.0)], "product_id bigint, price double")
-    schema = _rows(spark, 0).schema
-    _land(spark, root, range(0, 8))
-    stream = ss.silver_stream(spark, {"feed": f"{root}/feed"}, {"feed": schema}, products, max_files_per_trigger=1)
-    query = ss.run_silver_stream(stream, f"{root}/silver", f"{root}/checkpoint")
-    query.awaitTermination()
-    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
-    # Each drop adds three distinct raw rows; rows more than a day behind the newest drop are evicted.
-    assert max(held) <= 3 * 3
-    assert ss.read_silver_output(spark, f"{root}/silver", stream.schema).count() == 16
+    expected = _expected(spark, root, feeds)
+    assert 0 < ss.read_silver_output(spark, f"{root}/silver", expected.schema).count() < 12
+    ss.run_silver_stream(spark, feeds, f"{root}/silver", f"{root}/checkpoint").awaitTermination()
+    assert _sorted(ss.read_silver_output(spark, f"{root}/silver", expected.schema)) == _sorted(expected)
+
+
+def test_only_the_wanted_days_are_read(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/txn_feed_a.parquet")
+    day = dt.datetime(2024, 1, 5, 1, 0)
+    plan = landed_near(raw, day, day)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(loaded_at" in plan

@@ -7,7 +7,8 @@ shuffle of fact rows (the exact de-duplication) and a broadcast product join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ from tillroll.operators.dates import resolve_date, with_date_parts
 from tillroll.operators.pricing import backfill, enrich, keep_nonnegative, standard_prices, with_revenue
 from tillroll.operators.privacy import mask_pii
 from tillroll.operators.quality import rejection_reason
-from tillroll.sources.feeds import conform_feed, conform_products
+from tillroll.sources.feeds import conform_feed, conform_products, landed_near
 
 
 @dataclass(frozen=True)
@@ -109,6 +110,31 @@ def silver_stages(
     return SilverStages(union=union, deduplicated=deduplicated, **rest)
 
 
+#: Periods of landing that can be built together, with the days that each covers at most.
+PERIOD_DAYS = {"day": 1, "week": 7, "month": 31}
+
+
+def silver_of_drops(
+    feeds: Mapping[str, DataFrame],
+    products: DataFrame,
+    drops: Sequence,
+    config: CleaningConfig = DEFAULT_CONFIG,
+    period: str | None = None,
+) -> DataFrame:
+    """Silver rows of some drops, reading little else of the feeds.
+
+    ``drops`` are ``loaded_at`` values or, with a ``period``, the starts of the
+    periods to build. One of them may be None.
+    """
+    times = [d for d in drops if d is not None]
+    chosen = (F.date_trunc(period, "loaded_at") if period else F.col("loaded_at")).isin(times)
+    if len(times) < len(drops):
+        chosen = chosen | F.col("loaded_at").isNull()
+    elif times:
+        feeds = {name: landed_near(raw, min(times), max(times) + dt.timedelta(days=PERIOD_DAYS.get(period, 0))) for name, raw in feeds.items()}
+    return silver_stages(feeds, products, config, row_filter=chosen).silver
+
+
 def classified_rows(
     feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.config import FEED_SCHEMA, PRODUCT_SCHEMA
 from tillroll.operators.cleaning import conform_schema, normalize_column_names
@@ -46,6 +48,21 @@ def conform_feed(raw: DataFrame) -> DataFrame:
     return conform_schema(normalize_column_names(raw), FEED_SCHEMA)
 
 
+def landed_near(raw: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Rows of a raw feed that landed between ``first`` and ``last``, give or take a day.
+
+    The times are compared in the column's own type, so the filter reaches the
+    files; the day of slack covers changes of the clock. A feed that holds
+    times as text comes back whole.
+    """
+    named = normalize_column_names(raw)
+    kind = named.schema["loaded_at"].dataType
+    if not isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return named
+    slack = dt.timedelta(days=1)
+    return named.where(F.col("loaded_at").between(F.lit(first - slack).cast(kind), F.lit(last + slack).cast(kind)))
+
+
 def conform_products(raw: DataFrame) -> DataFrame:
     """Normalise the headers of the product table and cast it to the declared product schema."""
     return conform_schema(normalize_column_names(raw), PRODUCT_SCHEMA)

@@ -1,34 +1,31 @@
 """Build silver and keep gold current as nightly drops land, with Structured Streaming.
 
-Both feeds are read as file streams (each landing file holds whole drops of
-one feed, and files are taken oldest first); the product table is static and
-broadcast into a stream-static join. Every silver rule applies unchanged: the row-level steps
-are the batch build's own, and the exact de-duplication becomes a streaming
-``dropDuplicates`` over all columns. Exact copies share their ``loaded_at``, so
-each feed carries a watermark on ``loaded_at`` and de-duplication state is
-dropped once both feeds have moved a day past a drop; the state therefore
-holds about one day of rows, not the whole history.
-
-Progress lives in a checkpoint folder. The silver sink is the file sink, whose
-commit log makes every micro-batch land exactly once, so a job stopped at any
-point and restarted from its checkpoint neither loses nor repeats rows. The
-gold aggregates run in complete mode and each micro-batch replaces the gold
-table with the whole current result, which is idempotent by construction.
+The feeds' landing folders are read as file streams, oldest files first. Each
+micro-batch says which periods (a day, a week or a month of ``loaded_at``) have
+new files. Those periods are built again from all their landed files by the
+batch build's own rules and replace their partitions of the target. Exact
+copies share their ``loaded_at``, so de-duplication never needs another period,
+keeps no state between batches and loses no row, however late its file lands.
+
+Progress lives in a checkpoint folder. Building a period twice gives the same
+partition, so a job stopped at any point and restarted from its checkpoint
+neither loses nor repeats rows. The gold aggregates keep sums per period, which
+are replaced in the same way, and add them up after each micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.config import DEFAULT_CONFIG, SILVER_COLUMNS, CleaningConfig
-from tillroll.functions.money import exact_ratio, money_sum
-from tillroll.operators.cleaning import drop_exact_duplicates, union_sources
-from tillroll.plans.silver import clean_stages
-from tillroll.sources.feeds import conform_feed, conform_products
+from tillroll.config import DEFAULT_CONFIG, MONEY_TYPE, SILVER_COLUMNS, CleaningConfig
+from tillroll.functions.money import exact_ratio
+from tillroll.plans.silver import silver_of_drops
+from tillroll.sources.feeds import conform_feed
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,74 +48,104 @@ def read_feed_stream(
     )
 
 
-def silver_stream(
-    spark: SparkSession,
-    feed_paths: Mapping[str, str],
-    feed_schemas: Mapping[str, T.StructType],
-    products: DataFrame,
-    config: CleaningConfig = DEFAULT_CONFIG,
-    watermark: str = "1 day",
-    max_files_per_trigger: int = 30,
-) -> DataFrame:
-    """Streaming silver rows from the feeds' landing folders and the static product table."""
-    streams = [
-        conform_feed(read_feed_stream(spark, path, feed_schemas[name], max_files_per_trigger)).withWatermark(
-            "loaded_at", watermark
-        )
-        for name, path in feed_paths.items()
-    ]
-    deduplicated = drop_exact_duplicates(union_sources(*streams))
-    return clean_stages(deduplicated, conform_products(products), config)["silver"]
-
-
-def run_silver_stream(
-    silver: DataFrame, target_path: str, checkpoint: str, available_now: bool = True
-):
-    """Append streaming silver rows to Parquet files at ``target_path``; returns the started query.
+@dataclass(frozen=True)
+class LandingFeeds:
+    """Landing folders of the feeds, with their raw schemas, and the static product table.
 
-    With ``available_now`` the query processes everything that has landed, in
-    micro-batches, and stops; a later run with the same checkpoint picks up
-    only the drops that landed since.
+    ``period`` is what is built together: best the time that one landing file
+    covers ("day", "week" or "month").
     """
-    writer = silver.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+
+    paths: Mapping[str, str]
+    schemas: Mapping[str, T.StructType]
+    products: DataFrame
+    config: CleaningConfig = DEFAULT_CONFIG
+    max_files_per_trigger: int = 30
+    period: str = "day"
+
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The period in which each new row landed, as a stream."""
+        times = None
+        for name, path in self.paths.items():
+            raw = read_feed_stream(spark, path, self.schemas[name], self.max_files_per_trigger)
+            own = conform_feed(raw).select(F.date_trunc(self.period, "loaded_at").alias("landed"))
+            times = own if times is None else times.union(own)
+        return times
+
+    def silver(self, spark: SparkSession, periods: Sequence) -> DataFrame:
+        """Silver rows of the periods from everything that has landed in them."""
+        landed = {
+            name: spark.read.schema(self.schemas[name]).option("recursiveFileLookup", "true").parquet(path)
+            for name, path in self.paths.items()
+        }
+        return silver_of_drops(landed, self.products, periods, self.config, self.period)
+
+
+def _replace_periods(rows: DataFrame, path: str) -> None:
+    """Replace the partitions of ``path`` for the periods in the column ``landed`` of ``rows``."""
+    writer = rows.hint("rebalance", "landed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("landed").parquet(path)
+
+
+def _start(spark: SparkSession, feeds: LandingFeeds, checkpoint: str, available_now: bool, update: Callable[[DataFrame], None]):
+    def rebuild(batch: DataFrame, _batch_id: int) -> None:
+        # One value for each period that has new files.
+        periods = [r.landed for r in batch.distinct().collect()]
+        if periods:
+            update(feeds.silver(batch.sparkSession, periods).withColumn("landed", F.date_trunc(feeds.period, "loaded_at")))
+
+    writer = feeds.arrivals(spark).writeStream.option("checkpointLocation", checkpoint).foreachBatch(rebuild)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(target_path)
+    return writer.start()
+
+
+def run_silver_stream(spark: SparkSession, feeds: LandingFeeds, target_path: str, checkpoint: str, available_now: bool = True):
+    """Keep Parquet files at ``target_path`` holding silver, one partition for each period; returns the started query.
+
+    With ``available_now`` the query processes everything that has landed, in
+    micro-batches, and stops; a later run with the same checkpoint takes up
+    only the periods with files that landed since.
+    """
+    return _start(spark, feeds, checkpoint, available_now, lambda silver: _replace_periods(silver, target_path))
 
 
 def read_silver_output(spark: SparkSession, target_path: str, schema: T.StructType) -> DataFrame:
-    """The rows a silver stream has committed, in silver column order."""
+    """The rows a silver stream has written, in silver column order."""
     out = spark.read.schema(schema).parquet(target_path)
     return out.select(*[c for c in SILVER_COLUMNS if c in out.columns])
 
 
-def gold_by_category(silver: DataFrame) -> DataFrame:
-    """Streaming revenue by category; the average is derived from the running sum and count."""
-    agg = silver.groupBy("category").agg(
-        money_sum(F.col("revenue")).alias("total_revenue"), F.count(F.lit(1)).alias("transaction_count")
-    )
-    return agg.withColumn("avg_order_value", exact_ratio(F.col("total_revenue"), F.col("transaction_count")))
+def gold_by_category(sums: DataFrame) -> DataFrame:
+    """Revenue by category."""
+    revenue, rows = F.col("revenue"), F.col("rows")
+    return sums.select("category", revenue.alias("total_revenue"), rows.alias("transaction_count"), exact_ratio(revenue, rows).alias("avg_order_value"))
 
 
-def gold_monthly(silver: DataFrame) -> DataFrame:
-    """Streaming revenue per transaction month; a late row updates its own month however late it lands."""
-    return silver.groupBy("year", "month_num", "month_name").agg(
-        money_sum(F.col("revenue")).alias("monthly_revenue"), F.count(F.lit(1)).alias("transaction_count")
-    )
+def gold_monthly(sums: DataFrame) -> DataFrame:
+    """Revenue per transaction month."""
+    return sums.select("year", "month_num", "month_name", F.col("revenue").alias("monthly_revenue"), F.col("rows").alias("transaction_count"))
 
 
-def _replace_folder(target_path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_path)
+#: The gold tables that a stream can keep: their group keys and final layout.
+GOLD_STREAMS = {
+    "gold_revenue_by_category": (("category",), gold_by_category),
+    "gold_monthly_trend": (("year", "month_num", "month_name"), gold_monthly),
+}
 
-    return write
 
+def run_gold_stream(spark: SparkSession, feeds: LandingFeeds, table: str, target_path: str, checkpoint: str, available_now: bool = True):
+    """Keep one of ``GOLD_STREAMS`` current below ``target_path``; returns the started query.
 
-def run_gold_stream(gold: DataFrame, target_path: str, checkpoint: str, available_now: bool = True):
-    """Keep ``target_path`` holding the complete current aggregate; returns the started query."""
-    writer = (
-        gold.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_folder(target_path))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    ``target_path/table`` holds the whole current table and
+    ``target_path/parts`` the sums of each period that it is made of.
+    """
+    keys, finish = GOLD_STREAMS[table]
+
+    def update(silver: DataFrame) -> None:
+        sums = silver.groupBy("landed", *keys).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
+        _replace_periods(sums, f"{target_path}/parts")
+        parts = silver.sparkSession.read.schema(sums.schema).parquet(f"{target_path}/parts")
+        total = parts.groupBy(*keys).agg(F.sum("revenue").cast(MONEY_TYPE).alias("revenue"), F.sum("rows").alias("rows"))
+        finish(total).write.mode("overwrite").parquet(f"{target_path}/table")
+
+    return _start(spark, feeds, checkpoint, available_now, update)
