@@ -8,7 +8,7 @@ Per-column profiles are computed as one aggregate per table and reshaped with
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -260,6 +260,13 @@ def repeated_keys(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     return counts.where(F.col("row_count") >= 2)
 
 
+def header_issues(columns: Sequence[str], required: Iterable[str]) -> list[tuple[str, str]]:
+    """(column, issue) for each header collision and each missing required column; reads no rows."""
+    normalised = {normalize_name(c) for c in columns}
+    collisions = [(norm, "header_collision") for _first, _second, norm in header_collisions(columns)]
+    return collisions + [(c, "missing_column") for c in required if c not in normalised]
+
+
 def schema_issues(spark: SparkSession, table: str, raw: DataFrame, declared: T.StructType,
                   required: Iterable[str]) -> DataFrame:
     """Problems of one raw table against its declared schema, one row per (column, issue).
@@ -268,13 +275,8 @@ def schema_issues(spark: SparkSession, table: str, raw: DataFrame, declared: T.S
     (row_count 0); unreadable numbers and fractional whole numbers are counted
     in one pass over the table's numeric text columns.
     """
-    meta: list[tuple[str, str, str, int]] = []
-    for _first, _second, norm in header_collisions(raw.columns):
-        meta.append((table, norm, "header_collision", 0))
+    meta = [(table, column, issue, 0) for column, issue in header_issues(raw.columns, required)]
     normalised = [normalize_name(c) for c in raw.columns]
-    for col in required:
-        if col not in normalised:
-            meta.append((table, col, "missing_column", 0))
     schema = "table_name string, column_name string, issue string, row_count bigint"
     out = spark.createDataFrame(meta, schema)
 
