@@ -115,6 +115,67 @@ def test_licenses_follow_their_sentences_in_order(documents):
     assert scan_licenses(documents([])).count() == 0
 
 
+def test_wrapped_licence_texts_are_found(documents):
+    # The holders' names are made up for the test.
+    mit = """MIT License
+
+Copyright (c) 2026 Some Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+    bsd = """Copyright (c) 2026, Some Holder
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    endorsement = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    isc = """Copyright (c) 2026 Some Holder
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+    gpl = """    This program is free software{0} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{1} either version {2} of the License, or
+    (at your option) any later version.
+"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+    texts = {
+        "MIT": [mit, mit.replace("Holder\n\n", "Holder\n"), "".join(f" * {line}\n" for line in mit.split("\n")), mit.replace("\n", "\r\n")],
+        "BSD-2-Clause": [bsd], "BSD-3-Clause": [bsd + endorsement], "ISC": [isc], "GPL-2.0": [gpl.format(";", ";", 2)], "GPL-3.0": [gpl.format(":", ",", 3)], "MPL-2.0": [mpl],
+    }
+    wanted = [(name, text) for name, own in texts.items() for text in own]
+    rows = [(i, text, "a") for i, (_, text) in enumerate(wanted)]
+    # Parts of a notice that don't follow each other are no notice.
+    rows.append((99, "This program is free software: it costs nothing. Version 2.0. Public License, v. 2.0.", "a"))
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents(rows)).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(wanted)}
+
+
 def test_quality_scores_tell_held_out_texts_apart(documents, spark):
     # Made-up junk: shouted words with exclamation marks.
     rows = [(10 + i, made_up(i, 80) if i % 3 else made_up(i, 80).upper().replace(" ", "!! "), "a") for i in range(240)]

@@ -1,12 +1,16 @@
 """Recognise licences in documents by their sentences.
 
 Each sentence of a text is normalised and looked up among known licence
-sentences. The identifiers found, in the order of the text, are then matched
-against rules: a licence is present when its sentences follow in order.
+sentences. Known sentences are cut at the same stops as the texts, so one with
+a stop inside is found by its parts, which must follow each other. The
+identifiers found, in the order of the text, are then matched against rules: a
+licence is present when its sentences follow in order.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +48,10 @@ SENTENCES = {
     "apache-2-notice": ["Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'],
     "gpl-2-notice": ["This work is licensed under the GNU General Public License, version 2"],
     "gpl-3-notice": ["This work is licensed under the GNU General Public License, version 3"],
+    "gpl-2-grant": [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+        " published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
+    ],
     "gpl-grant": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
         " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
@@ -64,6 +72,7 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-notice"]),
     ("GPL-2.0", ["gpl-2-notice"]),
+    ("GPL-2.0", ["gpl-2-grant"]),
     ("GPL-3.0", ["gpl-3-notice"]),
     ("GPL-3.0", ["gpl-grant"]),
     ("CC-BY-4.0", ["cc-by-4-notice"]),
@@ -73,6 +82,11 @@ RULES = [
     ("Unlicense", ["unlicense-grant"]),
 ]
 
+#: Where a sentence ends.
+STOPS = r"(?<=[.:;!?])\s+"
+#: A line break and the lines without letters or digits after it.
+BLANK_LINES = r"\n(?:[^\p{L}\p{N}\n]*+\n)++"
+
 
 def normalised(sentence: Column) -> Column:
     """Lower-case letters and digits with single spaces; list markers such as ``1.`` or ``*`` go."""
@@ -80,32 +94,63 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(bare), r"[^\p{L}\p{N}]+", " "))
 
 
+def _openings(sentences: dict[str, list[str]]) -> str:
+    """A line break before the first words of a known sentence, whatever marks a comment there."""
+    firsts = {r"\s+".join(re.escape(w) for w in text.split()[:3]) for texts in sentences.values() for text in texts}
+    return rf"\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{'|'.join(sorted(firsts))}))"
+
+
+def _units(sentence: Column, openings: str) -> Column:
+    """A sentence as a whole, its paragraphs and its lines, each with its place in the sentence."""
+
+    def unit(paragraph: Column, line: Column, text: Column) -> Column:
+        return F.struct(paragraph.cast("int").alias("paragraph"), line.cast("int").alias("line"), text.alias("text"))
+
+    def with_lines(paragraph: Column, i: Column) -> Column:
+        lines = F.transform(F.split(paragraph, "\n"), lambda line, k: unit(i, k, line))
+        return F.concat(F.array(unit(i, F.lit(-1), paragraph)), lines)
+
+    whole = F.array(unit(F.lit(-1), F.lit(-1), sentence))
+    paragraphs = F.split(sentence, f"{BLANK_LINES}|{openings}")
+    return F.when(F.instr(sentence, "\n") == 0, whole).otherwise(F.concat(whole, F.flatten(F.transform(paragraphs, with_lines))))
+
+
 def scan_licenses(docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """Licences of each document that has any.
 
     Returns ``doc_id``, ``licenses`` (sorted names of the rules that hold) and
     ``sentence_ids`` (known sentences in text order). Sentences end at ``.``,
-    ``:``, ``;``, ``!`` or ``?`` before white space; line breaks inside them
-    don't matter. A notice on a line of its own is found there too.
+    ``:``, ``;``, ``!`` or ``?`` before white space, and at blank lines; line
+    breaks inside them don't matter. A sentence may also begin on a new line
+    below a title, and a notice on a line of its own is found there too.
 
     NULL and empty texts have no licence. Rows with equal id and text give one
     row. Documents with known sentences but no complete rule are left out.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame([(name, text) for name, texts in sentences.items() for text in texts], "sentence_id string, sentence string")
-    known = known.select("sentence_id", F.xxhash64(normalised(F.col("sentence"))).alias("sentence_hash")).distinct()
+    known = spark.createDataFrame([(name, i, text) for name, texts in sentences.items() for i, text in enumerate(texts)], "sentence_id string, wording int, sentence string")
+    known = known.select("sentence_id", "wording", F.split("sentence", STOPS).alias("cut"))
+    known = known.select("sentence_id", "wording", F.size("cut").alias("parts"), F.posexplode("cut").alias("part", "sentence"))
+    known = known.withColumn("sentence_hash", F.xxhash64(normalised(F.col("sentence")))).drop("sentence")
 
     texts = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text")).where("text is not null")
-    stops = r"(?<=[.:;!?])\s+"
-    by_sentence = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", stops)).alias("place", "sentence"))
-    by_line = F.explode(F.split("sentence", "\n"))
-    # The sentence as a whole, and each of its lines where it has several.
-    lines = by_sentence.where(F.instr("sentence", "\n") > 0).select("doc_id", "text_hash", "place", by_line.alias("sentence"))
-    found = by_sentence.unionByName(lines).select("doc_id", "text_hash", "place", F.xxhash64(normalised(F.col("sentence"))).alias("sentence_hash"))
+    by_sentence = texts.select("doc_id", "text_hash", F.posexplode(F.split("text", STOPS)).alias("place", "sentence"))
+    units = by_sentence.select("doc_id", "text_hash", "place", F.explode(_units(F.col("sentence"), _openings(sentences))).alias("unit"))
+    found = units.select("doc_id", "text_hash", "place", "unit.paragraph", "unit.line", F.xxhash64(normalised(F.col("unit.text"))).alias("sentence_hash"))
     found = found.join(F.broadcast(known), "sentence_hash")
 
-    in_order = F.array_sort(F.collect_set(F.struct("place", "sentence_id")))
-    found = found.groupBy("doc_id", "text_hash").agg(F.transform(in_order, lambda s: s["sentence_id"]).alias("sentence_ids"))
+    # The parts of a known sentence stand one after the other.
+    begins = F.collect_set(F.when(F.col("part") == 0, F.struct("place", "paragraph", "line", "sentence_id")))
+    found = found.groupBy("doc_id", "text_hash", "sentence_id", "wording", "parts", (F.col("place") - F.col("part")).alias("first")).agg(
+        F.size(F.collect_set("part")).alias("there"), begins.alias("begins")
+    )
+    found = found.where("there = parts").select("doc_id", "text_hash", F.explode("begins").alias("begin"))
+
+    in_order = F.array_sort(F.collect_set("begin"))
+    found = found.groupBy("doc_id", "text_hash").agg(in_order.alias("begins"))
+    # A notice that is both a line and the whole sentence counts once.
+    is_new = lambda b, i: (i == 0) | (b["place"] != F.get("begins", i - 1)["place"]) | (b["sentence_id"] != F.get("begins", i - 1)["sentence_id"])
+    found = found.select("doc_id", "text_hash", F.transform(F.filter("begins", is_new), lambda b: b["sentence_id"]).alias("sentence_ids"))
     path = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     holds = {i: path.like("%" + "%".join(f" {s} " for s in ids) + "%") for i, (_, ids) in enumerate(rules)}
     shown = []
