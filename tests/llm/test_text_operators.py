@@ -105,6 +105,13 @@ def test_reparameterised_items_are_found(documents, spark):
     assert find_leaks(documents([]), items).count() == find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_in_other_letter_case_are_found(documents, spark):
+    item = "A train leaves Boston with 40 passengers for Salem and arrives there after 7 hours with Anna on board at noon"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = documents([(10, item.lower(), "a"), (11, item.upper(), "a"), (12, item.upper().replace("40", "95"), "a"), (13, made_up(4, 500), "a")])
+    assert {(r.doc_id, r.share) for r in find_leaks(docs, items).collect()} == {(10, 1.0), (11, 1.0), (12, 1.0)}
+
+
 def test_licenses_follow_their_sentences_in_order(documents):
     bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]
     full = ".\n".join(SENTENCES[s][0] for s in bsd)

@@ -2,6 +2,8 @@
 
 Texts become templates: numbers, capitalised words and units turn into typed
 placeholders, other words stay. Windows of template words are joined by hash.
+A second template has all words in lower case and no names, so copies in other
+letter case are found too.
 What stood in the placeholders must then translate one to one: if an item says
 ``7`` twice, a re-parameterised copy says another number twice.
 """
@@ -28,14 +30,21 @@ def template_word(word: Column) -> Column:
 
 
 def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """One row for each window: its place, the hash of its template, and the array ``words`` it lies in."""
+    """A row for each window and template: the window's place, its hash, and the array ``words`` it lies in.
+
+    Where the template in lower case is the same, there is one row.
+    """
     words = F.filter(F.split(F.col("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     texts = texts.select(*keys, words.alias("words"))
-    # The array of hashes is generated once, or it would be made anew for each window.
-    texts = texts.select(*keys, "words", F.explode(F.array(F.transform("words", lambda w: F.xxhash64(template_word(w))))).alias("template"))
-    last = F.size("template") - window
-    hashes = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(F.slice("template", i + 1, window))))
-    return texts.select(*keys, "words", F.posexplode(hashes).alias("place", "window_hash"))
+    typed = F.transform("words", lambda w: F.xxhash64(template_word(w)))
+    lower = F.transform("words", lambda w: F.xxhash64(template_word(F.lower(w))))
+    # The arrays of hashes are generated once, or they would be made anew for each window.
+    texts = texts.select(*keys, "words", F.explode(F.array(F.struct(typed.alias("typed"), lower.alias("lower")))).alias("template"))
+    last = F.size("template.typed") - window
+    both = lambda i: F.array_distinct(F.array(*[F.xxhash64(F.slice(f"template.{kind}", i + 1, window)) for kind in ("typed", "lower")]))
+    hashes = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), both))
+    texts = texts.select(*keys, "words", F.posexplode(hashes).alias("place", "hashes"))
+    return texts.select(*keys, "words", "place", F.explode("hashes").alias("window_hash"))
 
 
 def find_leaks(
@@ -62,11 +71,13 @@ def find_leaks(
     texts = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text")).where("text is not null")
     found = _windows(texts, ["doc_id", "text_hash"], window).join(wanted, "window_hash")
     pairs = F.arrays_zip(F.col("own").alias("a"), F.slice("words", F.col("place") + 1, window).alias("b"))
+    # What stood in the placeholders, in lower case.
+    pairs = F.transform(F.filter(pairs, lambda s: template_word(s["a"]) != s["a"]), lambda s: F.struct(F.lower(s["a"]).alias("a"), F.lower(s["b"]).alias("b")))
     shift = F.col("place") - F.col("item_place")
     found = found.select("doc_id", "text_hash", "item_id", "item_place", shift.alias("shift"), pairs.alias("slots"))
     found = saved(found, "benchmark-matches")
 
-    slots = F.array_distinct(F.flatten(F.collect_set(F.filter("slots", lambda s: template_word(s["a"]) != s["a"]))))
+    slots = F.array_distinct(F.flatten(F.collect_set("slots")))
     copy = ["doc_id", "text_hash", "item_id", "shift"]
     copies = found.groupBy(*copy).agg(slots.alias("slots"), F.collect_set("item_place").alias("places"))
     one_to_one = (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["a"])))) & (
