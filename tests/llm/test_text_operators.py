@@ -112,6 +112,16 @@ def test_items_in_other_letter_case_are_found(documents, spark):
     assert {(r.doc_id, r.share) for r in find_leaks(docs, items).collect()} == {(10, 1.0), (11, 1.0), (12, 1.0)}
 
 
+def test_one_contradiction_does_not_hide_a_copy(documents, spark):
+    item = "Each child takes 3 apples from the basket and then gives 5 of them to the old man who waits outside the 3 gates of town"
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    merged = item.replace("3", "4").replace("5", "4")
+    nearly = item.replace("3 gates", "9 gates")
+    torn = item.replace("3 apples", "8 apples").replace("5", "6").replace("3 gates", "9 gates")
+    got = {r.doc_id: r.share for r in find_leaks(documents([(10, merged, "a"), (11, nearly, "a"), (12, torn, "a")]), items).collect()}
+    assert got[10] == 1.0 and 0.4 <= got[11] < 1.0 and 12 not in got
+
+
 def test_licenses_follow_their_sentences_in_order(documents):
     bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]
     full = ".\n".join(SENTENCES[s][0] for s in bsd)

@@ -4,8 +4,9 @@ Texts become templates: numbers, capitalised words and units turn into typed
 placeholders, other words stay. Windows of template words are joined by hash.
 A second template has all words in lower case and no names, so copies in other
 letter case are found too.
-What stood in the placeholders must then translate one to one: if an item says
-``7`` twice, a re-parameterised copy says another number twice.
+What stood in the placeholders must then translate consistently: if an item
+says ``7`` twice, a re-parameterised copy says another number twice. Windows
+that are copied without any exchange count in any case.
 """
 
 from __future__ import annotations
@@ -79,12 +80,13 @@ def find_leaks(
 
     slots = F.array_distinct(F.flatten(F.collect_set("slots")))
     copy = ["doc_id", "text_hash", "item_id", "shift"]
-    copies = found.groupBy(*copy).agg(slots.alias("slots"), F.collect_set("item_place").alias("places"))
-    one_to_one = (F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["a"])))) & (
-        F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["b"])))
-    )
+    unchanged = F.when(F.forall("slots", lambda s: s["a"] == s["b"]), F.col("item_place"))
+    copies = found.groupBy(*copy).agg(slots.alias("slots"), F.collect_set("item_place").alias("places"), F.collect_set(unchanged).alias("unchanged"))
+    # Two values of the item may become the same one, but none becomes two.
+    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["a"])))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
-    covered = copies.where(one_to_one).select("doc_id", "text_hash", "item_id", F.explode("places").alias("item_place")).distinct()
+    places = F.when(consistent, F.col("places")).otherwise(F.col("unchanged"))
+    covered = copies.select("doc_id", "text_hash", "item_id", F.explode(places).alias("item_place")).distinct()
     covered = covered.groupBy("doc_id", "text_hash", "item_id").agg(F.count("*").alias("covered"))
     share = F.col("covered") / F.col("windows")
     matched = covered.join(sizes, covered.item_id.eqNullSafe(sizes.item_id)).select(*[covered[c] for c in copy[:3]], share.alias("share"))
