@@ -122,6 +122,14 @@ def test_one_contradiction_does_not_hide_a_copy(documents, spark):
     assert got[10] == 1.0 and 0.4 <= got[11] < 1.0 and 12 not in got
 
 
+def test_items_without_a_window_are_found_whole(documents, spark):
+    texts = ["What is 12 + 30?", "Anna Berta Clara Dora Emil Fritz Gustav Hanna Ida Jakob", "1 2 3 4 5 6 7 8 9 10 11", "小明有三个苹果，又买了两个。", "..."]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(10 + i, f"so, {text} and more", "a") for i, text in enumerate(texts)]
+    docs = documents([*rows, (20, "what is 12 + 31? Anna, Clara, Berta", "a"), (21, "WHAT IS 12 + 30", "a"), *ODD])
+    assert {(r.doc_id, r.item_id, r.share) for r in find_leaks(docs, items).collect()} == {(10, 0, 1.0), (11, 1, 1.0), (12, 2, 1.0), (13, 3, 1.0), (21, 0, 1.0)}
+
+
 def test_licenses_follow_their_sentences_in_order(documents):
     bsd = ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]
     full = ".\n".join(SENTENCES[s][0] for s in bsd)

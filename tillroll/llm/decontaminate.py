@@ -30,13 +30,16 @@ def template_word(word: Column) -> Column:
     return F.when(word < ":", NUMBER).when(initial != F.lower(initial), NAME).when(word.isin(UNITS), UNIT).otherwise(word)
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
     """A row for each window and template: the window's place, its hash, and the array ``words`` it lies in.
 
     Where the template in lower case is the same, there is one row.
     """
-    words = F.filter(F.split(F.col("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    texts = texts.select(*keys, words.alias("words"))
+    texts = texts.select(*keys, _words(F.col("text")).alias("words"))
     typed = F.transform("words", lambda w: F.xxhash64(template_word(w)))
     lower = F.transform("words", lambda w: F.xxhash64(template_word(F.lower(w))))
     # The arrays of hashes are generated once, or they would be made anew for each window.
@@ -48,6 +51,22 @@ def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
     return texts.select(*keys, "words", "place", F.explode("hashes").alias("window_hash"))
 
 
+def _whole_items(texts: DataFrame, items: DataFrame, broadcast_items: int) -> DataFrame | None:
+    """Texts that hold all words of an item in a row, in any letter case; None if no item has words."""
+    hashed = F.transform(_words(F.col("text")), lambda w: F.xxhash64(F.lower(w)))
+    items = items.select("item_id", hashed.alias("hashed")).where(F.size("hashed") > 0)
+    items = saved(items.select("item_id", F.size("hashed").alias("length"), F.xxhash64("hashed").alias("item_hash")), "whole-items")
+    lengths = [r.length for r in items.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    texts = texts.select("doc_id", "text_hash", F.explode(F.array(hashed)).alias("hashed"))
+    texts = texts.select("*", F.explode(F.array(*[F.lit(n) for n in sorted(lengths)])).alias("length")).where(F.size("hashed") >= F.col("length"))
+    runs = F.transform(F.sequence(F.lit(0), F.size("hashed") - F.col("length")), lambda i: F.xxhash64(F.slice("hashed", i + 1, F.col("length"))))
+    texts = texts.select("doc_id", "text_hash", "length", F.explode(F.array_distinct(runs)).alias("item_hash"))
+    wanted = F.broadcast(items) if items.count() <= broadcast_items else items
+    return texts.join(wanted, ["length", "item_hash"]).select("doc_id", "text_hash", "item_id", F.lit(1.0).alias("share"))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.4, broadcast_windows: int = 1_000_000
 ) -> DataFrame:
@@ -57,14 +76,15 @@ def find_leaks(
     ``share``, the part of the item's windows found in the document with
     consistent placeholders. Pairs under ``min_share`` are left out.
 
-    A window needs plain words in at least half of its places. An item with
-    fewer than ``window`` words has no window and is not searched for. NULL and
-    empty texts match nothing. Rows with equal id and text give one pair. The
+    A window needs plain words in at least half of its places. An item without
+    such a window, because it is short or mostly numbers and names, is found
+    where all its words follow each other unchanged. NULL and empty texts match
+    nothing. Rows with equal id and text give one pair. The
     benchmark's windows are broadcast if there are at most ``broadcast_windows``
     of them; more are joined by shuffle.
     """
-    items = benchmark.select(F.col("item_id"), F.col("text")).where("text is not null").distinct()
-    items = _windows(items, ["item_id"], window).withColumn("own", F.slice("words", F.col("place") + 1, window)).drop("words")
+    benchmark = benchmark.select(F.col("item_id"), F.col("text")).where("text is not null").distinct()
+    items = _windows(benchmark.withColumn("item_text", F.xxhash64("text")), ["item_id", "item_text"], window).withColumn("own", F.slice("words", F.col("place") + 1, window)).drop("words")
     plain = F.size(F.filter("own", lambda w: template_word(w) == w))
     items = saved(items.where(plain * 2 >= window).withColumnRenamed("place", "item_place"), "benchmark-windows")
     wanted = F.broadcast(items) if items.limit(broadcast_windows + 1).count() <= broadcast_windows else items
@@ -90,7 +110,14 @@ def find_leaks(
     covered = covered.groupBy("doc_id", "text_hash", "item_id").agg(F.count("*").alias("covered"))
     share = F.col("covered") / F.col("windows")
     matched = covered.join(sizes, covered.item_id.eqNullSafe(sizes.item_id)).select(*[covered[c] for c in copy[:3]], share.alias("share"))
-    return matched.where(F.col("share") >= min_share)
+    matched = matched.where(F.col("share") >= min_share)
+
+    searched = items.select(F.col("item_id").alias("of_item"), F.col("item_text").alias("of_text")).distinct()
+    same = F.col("item_id").eqNullSafe(F.col("of_item")) & (F.xxhash64("text") == F.col("of_text"))
+    whole = _whole_items(texts, benchmark.join(searched, same, "left_anti"), broadcast_windows)
+    if whole is None:
+        return matched
+    return matched.unionByName(whole).groupBy(*copy[:3]).agg(F.max("share").alias("share"))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
