@@ -1,4 +1,4 @@
-"""From raw documents to a training mix: judge, clean, de-duplicate, decontaminate and weigh them.
+"""From raw documents to a training mix: judge, clean, de-duplicate, decontaminate and mix them.
 
 ``run`` writes the result of each stage to the shared folder that the session
 names in ``spark.checkpoint.dir`` and reads it back for the next, so a lost
@@ -14,7 +14,7 @@ from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.quality import score_quality, train_on_fold
 from tillroll.llm.scratch import saved
 from tillroll.llm.similar_documents import keep_one_of_each
-from tillroll.llm.source_mix import mix_sources
+from tillroll.llm.source_mix import mixed_blocks
 
 #: Documents that score less are rejected.
 MIN_QUALITY = 0.3
@@ -40,9 +40,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
-def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add how many words of each document the training mix takes."""
-    return mix_sources(docs)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Make the training mix: blocks of words, drawn from the sources by weight."""
+    return mixed_blocks(docs)
 
 
 STAGES = [
@@ -50,7 +50,7 @@ STAGES = [
     ("line dedup", clean_lines),
     ("near duplicates", remove_near_duplicates),
     ("benchmark decontamination", decontaminate),
-    ("source mix", weigh_sources),
+    ("source mix", mix),
 ]
 
 

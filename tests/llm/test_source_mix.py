@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.source_mix import mix_sources, permuted, source_targets
+from tillroll.llm.source_mix import mix_sources, mixed_blocks, permuted, source_targets
 
 
 def test_targets_stop_at_twice_the_source_and_reshare(spark):
@@ -30,6 +32,30 @@ def test_mix_comes_near_its_targets_and_repeats(documents):
         assert sum(r.size for r in own) == own[0].source_size
 
 
+def test_blocks_hold_the_words_that_the_mix_takes(documents):
+    rows = [(i, "\n".join(f"d{i}w{k}" for k in range(i * 7 % 300)), f"s{i % 3}" if i % 4 else None) for i in range(300)]
+    rows += [(None, " x1  x2\t", "s0"), (5, None, "s1"), (7, "same row", "s1"), (7, "same row", "s1")]
+    docs = documents(rows)
+    blocks = mixed_blocks(docs).collect()
+    assert blocks == mixed_blocks(docs).collect()
+    shards = defaultdict(list)
+    for b in blocks:
+        shards[b.shard].append(b.slot)
+    assert all(slots == list(range(len(slots))) for slots in shards.values())
+    # All blocks are full but the last of each source.
+    short = {(b.source, b.text) for b in blocks if len(b.text.split()) != 64}
+    assert len(short) <= 4 and all(len(b.text.split()) <= 64 for b in blocks)
+    got = Counter(word for b in blocks for word in b.text.split())
+    taken = Counter()
+    for r in mix_sources(docs).collect():
+        taken[r.doc_id, r.text] += r.taken
+    for (_, text), n in taken.items():
+        assert sum(got[w] for w in set((text or "").split())) == n
+    long = next(b for b in blocks if len(b.doc_ids) == 1 and len(b.text.split()) == 64)
+    assert long.text in dict((i, t) for i, t, _ in rows[:300])[long.doc_ids[0]]
+    assert mixed_blocks(documents([])).count() == mixed_blocks(documents([(1, None, "a")])).count() == 0
+
+
 def test_odd_rows_have_defined_results(documents):
     rows = [(1, None, None), (2, "", "a"), (None, "x y", None), (3, "x y", "a"), (3, "x y", "a"), (4, "w " * 30_000, "b")]
     docs = documents(rows).withColumn("size", F.lit("old")).withColumn("block", F.lit(1))

@@ -5,8 +5,8 @@ Output slots draw their source at random, which gives every output shard
 multinomial counts per source. The n-th draw of a source takes the block at
 place n of a pseudorandom permutation of that source's blocks, so a source is
 used up evenly, and a block repeats only after all others were taken. Blocks
-are then joined by index. Everything is hashed from fixed seeds, so a rerun
-gives the same mix.
+are then joined by index, and each slot gets the text of its block. Everything
+is hashed from fixed seeds, so a rerun gives the same mix.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.scratch import saved, with_outputs
-from tillroll.llm.text import word_count
+from tillroll.llm.text import ASCII_SPACE, WORD, word_count
 
 #: Groups of rows in which running totals are taken, so that no source is ordered in one task.
 BUCKETS = 65536
@@ -23,6 +23,8 @@ BUCKETS = 65536
 CELLS = 1024
 SLOTS_PER_SHARD = 4096
 PERMUTATION_ROUNDS = 12
+#: A word with the white space after it; nothing is tried twice, so long runs are cut without recursion.
+SPACED_WORD = rf"(?:{WORD}+[\x20\x09-\x0D]*+)"
 
 
 def source_targets(sizes: DataFrame, weights: list[int], share: float, max_repeats: float) -> DataFrame:
@@ -63,7 +65,7 @@ def permuted(index: Column, size: Column, key: Column, rounds: int = PERMUTATION
 
 
 def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
-    """One row for each output slot: ``shard``, ``source_no`` and the ``block`` that fills it.
+    """One row for each output slot: ``shard``, ``source_no``, the ``block`` that fills it and its ``turn`` in the source.
 
     ``sources`` has ``source_no``, ``blocks`` and ``draws``. Where chance gives
     a source more slots than its draws, the last ones stay unused; where it
@@ -90,8 +92,53 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
     # Few short rows become many slots here, so they are dealt out before.
     turns = runs.repartition(total // (16 * SLOTS_PER_SHARD) + 1, "shard", "source_no").select("source_no", "shard", "blocks", F.explode(F.sequence("first", last)).alias("turn"))
     key = F.xxhash64(F.lit(seed), F.col("source_no"), (F.col("turn") / F.col("blocks")).cast("long"))
-    turns = turns.select("source_no", "shard", "blocks", (F.col("turn") % F.col("blocks")).alias("place"), key.alias("key"))
-    return turns.select("shard", "source_no", permuted(F.col("place"), F.col("blocks"), F.col("key")).alias("block"))
+    turns = turns.select("source_no", "shard", "blocks", "turn", (F.col("turn") % F.col("blocks")).alias("place"), key.alias("key"))
+    return turns.select("shard", "source_no", "turn", permuted(F.col("place"), F.col("blocks"), F.col("key")).alias("block"))
+
+
+def mixed_blocks(
+    docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, max_repeats: float = 2.0, block_words: int = 64, seed: int = 17
+) -> DataFrame:
+    """The mix itself: one row for each output slot, with the text of the block drawn for it.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``. Returns ``shard``,
+    ``slot`` (place in the shard), ``source``, ``doc_ids`` (documents that the
+    block takes words from, in order) and ``text``. Each shard lies in one
+    partition, in the order of its slots.
+
+    A block has ``block_words`` words, only the last one of a source may have
+    fewer. White space between words stays; a blank line parts documents.
+    """
+    _, sources, pieces = _laid_out(docs, weights, share, max_repeats, block_words)
+    drawn = draw_blocks(sources.select("source_no", "blocks", "draws"), seed)
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "turn"), "source_no", "turn")
+    drawn = drawn.select("shard", (F.row_number().over(in_shard) - 1).alias("slot"), "source_no", "block")
+
+    # Rows without text find their slots first, so that texts move only to their document's row and to their shard.
+    key = F.struct("doc_id", "text_hash").alias("key")
+    slots = pieces.join(drawn, ["source_no", "block"]).groupBy(key, "copy").agg(
+        F.first("start").alias("start"), F.collect_list(F.struct("shard", "slot", "block")).alias("slots")
+    )
+    texts = docs.select(F.struct("doc_id", F.xxhash64("text", "source").alias("text_hash")).alias("key"), "source", "text").dropDuplicates(["key"])
+    # The pieces are generated once, or the text would be cut anew for each slot.
+    cut = F.explode(F.array(_cut(F.col("text"), block_words - F.col("start") % block_words, block_words)))
+    texts = texts.join(slots, "key").select("key.doc_id", "source", "start", "slots", cut.alias("pieces"))
+    first = F.floor(F.col("start") / block_words)
+    filled = F.transform("slots", lambda s: F.struct(s["shard"].alias("shard"), s["slot"].alias("slot"), F.get("pieces", (s["block"] - first).cast("int")).alias("text")))
+    filled = texts.select("doc_id", "source", "start", F.explode(filled).alias("s")).select("s.shard", "s.slot", "source", "start", "doc_id", "s.text")
+
+    in_order = F.array_sort(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces")
+    blocks = filled.repartition("shard").groupBy("shard", "slot", "source").agg(in_order)
+    text = F.array_join(F.transform("pieces", lambda p: F.btrim(p["text"], F.lit(ASCII_SPACE))), "\n\n")
+    return blocks.select("shard", "slot", "source", F.col("pieces.doc_id").alias("doc_ids"), text.alias("text")).sortWithinPartitions("shard", "slot")
+
+
+def _cut(text: Column, first: Column, block_words: int) -> Column:
+    """Pieces of ``block_words`` words, but of ``first`` words at the beginning."""
+    text = F.ltrim(text, F.lit(ASCII_SPACE))
+    head = F.regexp_substr(text, F.concat(F.lit(f"^{SPACED_WORD}{{1,"), first.cast("string"), F.lit("}+")))
+    rest = F.substr(text, F.char_length(head) + 1)
+    return F.concat(F.array(head), F.regexp_extract_all(rest, F.lit(f"{SPACED_WORD}{{1,{block_words}}}+"), F.lit(0)))
 
 
 def mix_sources(
@@ -124,6 +171,16 @@ def words_taken(
     docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, max_repeats: float = 2.0, block_words: int = 64, seed: int = 17
 ) -> DataFrame:
     """What ``mix_sources`` adds, keyed by ``doc_id``, ``text_hash`` and ``copy``, without moving any text."""
+    sized, sources, pieces = _laid_out(docs, weights, share, max_repeats, block_words)
+    drawn = draw_blocks(sources.select("source_no", "blocks", "draws"), seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    taken = pieces.join(drawn, ["source_no", "block"]).groupBy(*_ROW).agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    found = sized.alias("d").join(taken.alias("t"), _same_row("d", "t"), "left").select("d.*", F.coalesce("taken", F.lit(0)).alias("taken"))
+    by_source = sources.select(F.col("source").alias("of"), "source_size", "target")
+    return found.join(by_source, found.source.eqNullSafe(by_source.of), "left").drop("of", "source")
+
+
+def _laid_out(docs: DataFrame, weights: tuple[int, ...], share: float, max_repeats: float, block_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sizes of the documents, the sources with their blocks and draws, and the pieces of documents in each block."""
     sized = docs.select("doc_id", F.xxhash64("text", "source").alias("text_hash"), "source", word_count(F.col("text")).alias("size"))
     sized = saved(sized.withColumn("copy", F.row_number().over(_repeats())), "document-sizes")
 
@@ -132,12 +189,7 @@ def words_taken(
     draws = F.coalesce(F.round(F.col("target") * blocks / F.nullif("source_size", F.lit(0))).cast("long"), F.lit(0))
     sources = saved(sources.select("*", blocks.alias("blocks"), draws.alias("draws")), "source-targets")
 
-    pieces = _pieces(sized, sources, block_words)
-    drawn = draw_blocks(sources.select("source_no", "blocks", "draws"), seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    taken = pieces.join(drawn, ["source_no", "block"]).groupBy(*_ROW).agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
-    found = sized.alias("d").join(taken.alias("t"), _same_row("d", "t"), "left").select("d.*", F.coalesce("taken", F.lit(0)).alias("taken"))
-    by_source = sources.select(F.col("source").alias("of"), "source_size", "target")
-    return found.join(by_source, found.source.eqNullSafe(by_source.of), "left").drop("of", "source")
+    return sized, sources, _pieces(sized, sources, block_words)
 
 
 #: What tells rows apart; ``copy`` numbers rows that repeat.
@@ -168,14 +220,13 @@ def _pieces(sized: DataFrame, sources: DataFrame, block_words: int) -> DataFrame
     first, last = (F.col("start") / block_words).cast("long"), ((F.col("end") - 1) / block_words).cast("long")
     placed = placed.withColumn("block", F.explode(F.sequence(first, last)))
     words = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
-    return placed.select("doc_id", "text_hash", "copy", "source_no", "block", words.alias("words"))
+    return placed.select("doc_id", "text_hash", "copy", "source_no", "start", "block", words.alias("words"))
 
 
 def _is_small(df: DataFrame, most: int = 100_000) -> bool:
     return df.limit(most + 1).count() <= most
 
 
-def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the mix takes from each of the ``documents``, beside its source's size and target."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    return words_taken(docs).select("doc_id", "size", "source_size", "target", "taken")
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mix of the ``documents``, block by block."""
+    return mixed_blocks(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))
