@@ -74,6 +74,13 @@ def test_similar_documents_equal_brute_force(documents):
     assert link_similar(documents([])).count() == keep_one_of_each(documents([])).count() == 0
 
 
+def test_one_of_each_group_stays_also_without_ids(documents):
+    text, other = made_up(1, 100), made_up(2, 100)
+    rows = [(None, text, "a"), (None, f"{text} end", "a"), (None, f"{text} stop", "a"), (None, other, "a"), (7, f"{other} end", "a"), (None, "", "a")]
+    kept = keep_one_of_each(documents(rows)).collect()
+    assert len(kept) == 3 and {r.doc_id for r in kept if r.text and r.text.startswith(other)} == {7}
+
+
 def test_repeated_passages_equal_brute_force(documents):
     passage = made_up(1, 30)
     rows = [(10 + i, f"{made_up(i + 50, 25)} {passage} {made_up(i + 90, 25)}", "a") for i in range(6)]

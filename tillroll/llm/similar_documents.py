@@ -219,7 +219,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """What ``link_similar`` adds, keyed by ``doc_id`` and ``text_hash``, without the texts."""
+    """What ``link_similar`` adds, and the ``root`` that names a group also without ids, keyed by ``doc_id`` and ``text_hash``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     part = 4
     sets = saved(_sets(texts, words, part), "shingle-sets")
@@ -265,7 +265,7 @@ def similar_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     smallest = found.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     found = found.join(smallest, "root", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), "root")
 
 
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -295,9 +295,10 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     Of rows that repeat both id and text one stays. Texts without words stay.
     """
     sets = similar_sets(docs, words, percent)
-    group = F.when((F.col("n_shingles") > 0) & F.col("component_id").isNotNull(), F.col("component_id"))
-    firsts = sets.where(group.isNotNull()).groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
-    others = sets.where(group.isNull()).select("doc_id", "text_hash").distinct()
+    # Rows without an id come last, so one of them stays only where no row of the group has an id.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+    firsts = sets.where("n_shingles > 0").groupBy("root").agg(first).select("first.doc_id", "first.text_hash")
+    others = sets.where("n_shingles = 0").select("doc_id", "text_hash").distinct()
     kept = firsts.union(others).select(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
     packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_hash") == F.col("of_text"))
