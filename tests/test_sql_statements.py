@@ -76,6 +76,7 @@ CASES = {
     "payment_method_split": (jobs.payment_method_split_job, R.PAYMENT_METHOD_SPLIT_SQL),
     "landing_delay_profile": (jobs.landing_delay_profile_job, R.LANDING_DELAY_PROFILE_SQL),
     "ambiguous_date_audit": (jobs.ambiguous_date_audit_job, Q.AMBIGUOUS_DATE_AUDIT_SQL),
+    "monthly_restatement": (jobs.monthly_restatement_job, R.MONTHLY_RESTATEMENT_SQL),
     "customer_repeat_rate": (jobs.customer_repeat_rate_job, R.CUSTOMER_REPEAT_RATE_SQL),
 }
 

@@ -20,3 +20,19 @@ def mask_contact(c: Column, sentinel: str = MASKED_NONE) -> Column:
     normalised = F.lower(F.trim(c))
     missing = c.isNull() | (normalised == "") | (normalised == "not provided")
     return F.when(missing, F.lit(sentinel)).otherwise(F.sha2(normalised, 256))
+
+
+#: A phone number that a spreadsheet turned into a float, such as 9.87654321E9.
+FLOAT_PHONE = r"^([0-9])(?:\.([0-9]{0,9}))?[eE]9$"
+
+
+def phone_digits(c: Column) -> Column:
+    """The last ten digits of a phone number, however it is written; NULL if it has fewer.
+
+    ``+91 98765-43210`` and ``9.87654321E9`` both give ``9876543210``. Only the
+    digits 0 to 9 count.
+    """
+    text = F.trim(c)
+    written_out = F.rpad(F.concat(F.regexp_extract(text, FLOAT_PHONE, 1), F.regexp_extract(text, FLOAT_PHONE, 2)), 10, "0")
+    digits = F.regexp_replace(F.when(text.rlike(FLOAT_PHONE), written_out).otherwise(text), "[^0-9]", "")
+    return F.when(F.length(digits) >= 10, F.right(digits, F.lit(10)))

@@ -19,8 +19,9 @@ from tillroll.config import DEFAULT_CONFIG
 from tillroll.functions.dates import parse_calendar_dump, parse_date
 from tillroll.operators import quality, reports
 from tillroll.operators.cleaning import latest_by_key
+from tillroll.operators.customers import customer_master
 from tillroll.operators.pricing import with_standard_products
-from tillroll.plans.silver import SilverStages, classified_rows, price_flagged_rows, silver_stages
+from tillroll.plans.silver import SilverStages, classified_rows, price_flagged_rows, silver_stages, silver_with_contacts
 from tillroll.sources.feeds import conform_feeds, conform_products, load_sources
 
 # Column orders of the intermediate stages, as each is published.
@@ -611,3 +612,16 @@ def ambiguous_date_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 def customer_repeat_rate_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, the share of pseudonymised customers who bought more than once."""
     return reports.repeat_customers_by_city(silver(spark, folder))
+
+
+# ---- customers ---------------------------------------------------------------------------------
+
+def customer_master_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer, recognised across differently spelled or missing contacts."""
+    src = load_sources(spark, folder)
+    return customer_master(silver_with_contacts(src.feeds, src.products, DEFAULT_CONFIG))
+
+
+def monthly_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's revenue has moved since its closing run."""
+    return reports.monthly_restatement(silver(spark, folder))

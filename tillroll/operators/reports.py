@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.config import UNKNOWN
+from tillroll.config import MONEY_TYPE, UNKNOWN
 from tillroll.functions.money import exact_ratio, money_sum, percent_change
 
 
@@ -71,6 +71,39 @@ def monthly_trend(silver: DataFrame) -> DataFrame:
     return out.orderBy(F.col("year").asc_nulls_first(), F.col("month_num").asc_nulls_first())
 
 
+def seen_by(silver: DataFrame, run_at: Column) -> DataFrame:
+    """The rows that a run at ``run_at`` saw: those landed until then, that moment included."""
+    return silver.where(F.col("loaded_at") <= run_at)
+
+
+def closing_run(day: Column) -> Column:
+    """When the month of ``day`` is first reported complete: at 01:00 on the first day of the next month."""
+    return F.add_months(F.trunc(day, "month"), 1).cast("timestamp") + F.expr("INTERVAL 1 HOUR")
+
+
+def monthly_restatement(silver: DataFrame) -> DataFrame:
+    """How far each month's revenue moved after its closing run, because sales landed late.
+
+    One row per month with dated rows. ``first_revenue`` is what the closing run
+    saw, ``current_revenue`` what all rows say now, ``late_transactions`` the
+    rows landed since. A row without a landing time counts as late. Undated rows
+    belong to no month. One aggregation, whatever the number of months.
+    """
+    on_time = F.coalesce(F.col("loaded_at") <= closing_run(F.col("transaction_date")), F.lit(False))
+    out = silver.where("transaction_date is not null").groupBy("year", "month_num").agg(
+        F.coalesce(money_sum(F.when(on_time, F.col("revenue"))), F.lit(0).cast(MONEY_TYPE)).alias("first_revenue"),
+        money_sum(F.col("revenue")).alias("current_revenue"),
+        F.count_if(~on_time).alias("late_transactions"),
+    )
+    restated = (F.col("current_revenue") - F.col("first_revenue")).cast(MONEY_TYPE)
+    return out.select("year", "month_num", "first_revenue", "current_revenue", restated.alias("restated_revenue"), "late_transactions").orderBy("year", "month_num")
+
+
+def monthly_trend_as_of(silver: DataFrame, run_at: Column) -> DataFrame:
+    """The monthly trend as a run at ``run_at`` published it."""
+    return monthly_trend(seen_by(silver, run_at))
+
+
 def revenue_by_channel(silver: DataFrame) -> DataFrame:
     """Per sales channel: revenue and transactions."""
     return by_revenue(_revenue(silver, ["sales_channel"]), "sales_channel")

@@ -115,3 +115,13 @@ per_customer AS (SELECT city, email_masked, count(*) AS lines FROM silver WHERE
 SELECT city, count(*) AS customers, count_if(lines >= 2) AS repeat_customers,
   CAST(count_if(lines >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_rate
 FROM per_customer GROUP BY city"""
+
+# A month's closing run is at 01:00 on the first day of the next month.
+MONTHLY_RESTATEMENT_SQL = f"""{SILVER},
+dated AS (SELECT *, loaded_at <= date_trunc('month', transaction_date) + INTERVAL 1 MONTH + INTERVAL 1 HOUR AS on_time
+  FROM silver WHERE transaction_date IS NOT NULL),
+months AS (SELECT year, month_num, coalesce(sum(revenue) FILTER (on_time), 0) AS seen, sum(revenue) AS now, count(*) FILTER (NOT on_time) AS late
+  FROM dated GROUP BY year, month_num)
+SELECT year, month_num, CAST(seen AS DECIMAL(18,2)) AS first_revenue, CAST(now AS DECIMAL(18,2)) AS current_revenue,
+  CAST(now - seen AS DECIMAL(18,2)) AS restated_revenue, late AS late_transactions
+FROM months"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,11 @@ class SilverStages:
     silver: DataFrame
 
 
+def silver_with_contacts(feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Silver rows with their raw contact columns instead of the digests. For use inside a job, never to be published."""
+    return silver_stages(feeds, products, replace(config, pii_columns=())).silver
+
+
 def order_silver(df: DataFrame) -> DataFrame:
     """Silver's published column order; columns silver does not know follow at the end."""
     known = [c for c in SILVER_COLUMNS if c in df.columns]
