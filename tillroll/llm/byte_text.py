@@ -76,3 +76,22 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def span_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span as a string."""
+    lengths = ends - starts
+    cuts = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(lengths, out=cuts[1:])
+    # The place of each wanted byte: a running count, shifted to the start of its span.
+    places = np.arange(cuts[-1]) + np.repeat(starts - cuts[:-1], lengths)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data[places])]).cast(pa.string())
+
+
+def equal_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings rows with equal keys together, and where each run of equal rows starts in it."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    if len(order):
+        new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    return order, np.flatnonzero(new)
