@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.source_mix import mix_sources, mixed_blocks, permuted, source_targets
+from tillroll.llm.source_mix import mix_sources, mixed_blocks, mixed_documents, permuted, source_targets
 
 
 def test_targets_stop_at_twice_the_source_and_reshare(spark):
@@ -65,3 +66,11 @@ def test_odd_rows_have_defined_results(documents):
     assert all(r.taken <= 2 * r["size"] for r in got)
     assert mix_sources(documents([])).count() == 0
     assert [r.taken for r in mix_sources(documents([(1, None, "a")])).collect()] == [0]
+
+
+def test_mix_of_a_folder_has_a_row_for_each_document(spark, small_dir):
+    got = mixed_documents(spark, small_dir)
+    assert got.dtypes == [("doc_id", "bigint"), ("size", "bigint"), ("source_size", "bigint"), ("target", "double"), ("taken", "bigint")]
+    docs = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    rows = got.collect()
+    assert {r.doc_id: r["size"] for r in rows} == docs and len(rows) == len(docs) and all(r.taken <= 2 * r["size"] for r in rows)

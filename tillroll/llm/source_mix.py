@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.scratch import saved, with_outputs
 from tillroll.llm.text import ASCII_SPACE, WORD, word_count
 
-#: Groups of rows in which running totals are taken, so that no source is ordered in one task.
-BUCKETS = 65536
+#: Running totals of a source are taken in three levels, each of so many groups, so that no source is ordered in one task.
+FANOUT = 256
 #: Cells that cover the range of draws; a draw finds its source through its cell.
 CELLS = 1024
 SLOTS_PER_SHARD = 4096
@@ -106,29 +106,31 @@ def mixed_blocks(
     block takes words from, in order) and ``text``. Each shard lies in one
     partition, in the order of its slots.
 
+    NULL and empty texts give no words, and NULL is a source of its own. Each
+    row is a document, also where rows repeat. An empty table gives no blocks.
+
     A block has ``block_words`` words, only the last one of a source may have
     fewer. White space between words stays; a blank line parts documents.
     """
     _, sources, pieces = _laid_out(docs, weights, share, max_repeats, block_words)
     drawn = draw_blocks(sources.select("source_no", "blocks", "draws"), seed)
-    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "turn"), "source_no", "turn")
-    drawn = drawn.select("shard", (F.row_number().over(in_shard) - 1).alias("slot"), "source_no", "block")
 
     # Rows without text find their slots first, so that texts move only to their document's row and to their shard.
     key = F.struct("doc_id", "text_hash").alias("key")
-    slots = pieces.join(drawn, ["source_no", "block"]).groupBy(key, "copy").agg(
-        F.first("start").alias("start"), F.collect_list(F.struct("shard", "slot", "block")).alias("slots")
-    )
+    slots = pieces.drop("words").join(drawn, ["source_no", "block"]).select(key, "copy", "start", "source_no", "shard", "turn", "block").repartition("key")
+    slots = slots.groupBy("key", "copy").agg(F.first("start").alias("start"), F.first("source_no").alias("source_no"), F.collect_list(F.struct("shard", "turn", "block")).alias("slots"))
     texts = docs.select(F.struct("doc_id", F.xxhash64("text", "source").alias("text_hash")).alias("key"), "source", "text").dropDuplicates(["key"])
     # The pieces are generated once, or the text would be cut anew for each slot.
     cut = F.explode(F.array(_cut(F.col("text"), block_words - F.col("start") % block_words, block_words)))
-    texts = texts.join(slots, "key").select("key.doc_id", "source", "start", "slots", cut.alias("pieces"))
+    texts = texts.join(slots, "key").select("key.doc_id", "source", "source_no", "start", "slots", cut.alias("pieces"))
     first = F.floor(F.col("start") / block_words)
-    filled = F.transform("slots", lambda s: F.struct(s["shard"].alias("shard"), s["slot"].alias("slot"), F.get("pieces", (s["block"] - first).cast("int")).alias("text")))
-    filled = texts.select("doc_id", "source", "start", F.explode(filled).alias("s")).select("s.shard", "s.slot", "source", "start", "doc_id", "s.text")
+    filled = F.transform("slots", lambda s: F.struct(s["shard"].alias("shard"), s["turn"].alias("turn"), F.get("pieces", (s["block"] - first).cast("int")).alias("text")))
+    filled = texts.select("doc_id", "source", "source_no", "start", F.explode(filled).alias("s")).select("s.shard", "source", "source_no", "s.turn", "start", "doc_id", "s.text")
 
     in_order = F.array_sort(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces")
-    blocks = filled.repartition("shard").groupBy("shard", "slot", "source").agg(in_order)
+    blocks = filled.repartition("shard").groupBy("shard", "source", "source_no", "turn").agg(in_order)
+    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "source_no", "turn"), "source_no", "turn")
+    blocks = blocks.withColumn("slot", F.row_number().over(in_shard) - 1)
     text = F.array_join(F.transform("pieces", lambda p: F.btrim(p["text"], F.lit(ASCII_SPACE))), "\n\n")
     return blocks.select("shard", "slot", "source", F.col("pieces.doc_id").alias("doc_ids"), text.alias("text")).sortWithinPartitions("shard", "slot")
 
@@ -209,13 +211,15 @@ def _pieces(sized: DataFrame, sources: DataFrame, block_words: int) -> DataFrame
     """Cut each source's words into blocks: one row for each document and block with the words they share."""
     numbers = sources.select(F.col("source").alias("of"), "source_no")
     placed = sized.where("size > 0").join(F.broadcast(numbers) if _is_small(numbers) else numbers, F.col("source").eqNullSafe(F.col("of")))
-    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(BUCKETS)))
+    placed = placed.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(FANOUT * FANOUT)))
     in_bucket = Window.partitionBy("source_no", "bucket").orderBy("doc_id", "text_hash", "copy")
     placed = placed.withColumn("end", F.sum("size").over(in_bucket))
-    buckets = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("bucket_size"))
-    before = F.sum("bucket_size").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("bucket_size")
-    placed = placed.join(buckets.select("source_no", "bucket", before.alias("before")), ["source_no", "bucket"])
-    end = F.col("before") + F.col("end")
+    buckets = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("amount")).withColumn("shelf", (F.col("bucket") / FANOUT).cast("int"))
+    shelves = buckets.groupBy("source_no", "shelf").agg(F.sum("amount").alias("amount"))
+    shelves = shelves.select("source_no", "shelf", _before("source_no", order="shelf").alias("shelf_start"))
+    starts = buckets.select("source_no", "shelf", "bucket", _before("source_no", "shelf", order="bucket").alias("bucket_start"))
+    placed = placed.join(starts.join(shelves, ["source_no", "shelf"]), ["source_no", "bucket"])
+    end = F.col("shelf_start") + F.col("bucket_start") + F.col("end")
     placed = placed.select("doc_id", "text_hash", "copy", "source_no", (end - F.col("size")).alias("start"), end.alias("end"))
     first, last = (F.col("start") / block_words).cast("long"), ((F.col("end") - 1) / block_words).cast("long")
     placed = placed.withColumn("block", F.explode(F.sequence(first, last)))
@@ -223,10 +227,16 @@ def _pieces(sized: DataFrame, sources: DataFrame, block_words: int) -> DataFrame
     return placed.select("doc_id", "text_hash", "copy", "source_no", "start", "block", words.alias("words"))
 
 
+def _before(*group: str, order: str) -> Column:
+    """The ``amount`` of all earlier rows of a group."""
+    return F.sum("amount").over(Window.partitionBy(*group).orderBy(order)) - F.col("amount")
+
+
 def _is_small(df: DataFrame, most: int = 100_000) -> bool:
     return df.limit(most + 1).count() <= most
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The training mix of the ``documents``, block by block."""
-    return mixed_blocks(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source"))
+    """How many words of each of the ``documents`` the training mix takes."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
+    return words_taken(docs).select("doc_id", "size", "source_size", "target", "taken")
