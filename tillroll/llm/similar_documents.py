@@ -30,7 +30,7 @@ from tillroll.llm.scratch import saved, with_outputs
 GROUP_SHINGLES = 250_000
 #: Shared shingles that one task brings together for their sets.
 RANGE_SHINGLES = 1_000_000
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 1 << 20
 BROADCAST_ROWS = 1_000_000
 
 
