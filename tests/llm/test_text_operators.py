@@ -132,7 +132,8 @@ def test_one_contradiction_does_not_hide_a_copy(documents, spark):
 def test_items_without_a_window_are_found_whole(documents, spark):
     texts = ["What is 12 + 30?", "Anna Berta Clara Dora Emil Fritz Gustav Hanna Ida Jakob", "1 2 3 4 5 6 7 8 9 10 11", "小明有三个苹果，又买了两个。", "..."]
     items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
-    rows = [(10 + i, f"so, {text} and more", "a") for i, text in enumerate(texts)]
+    # The two long ones may stand anywhere, short ones need a line or sentence of their own.
+    rows = [(10 + i, f"so, {text} and more" if i in (1, 2) else f"so.\n{text}\nand more", "a") for i, text in enumerate(texts)]
     docs = documents([*rows, (20, "what is 12 + 31? Anna, Clara, Berta", "a"), (21, "WHAT IS 12 + 30", "a"), *ODD])
     assert {(r.doc_id, r.item_id, r.share) for r in find_leaks(docs, items).collect()} == {(10, 0, 1.0), (11, 1, 1.0), (12, 2, 1.0), (13, 3, 1.0), (21, 0, 1.0)}
 
@@ -223,3 +224,33 @@ def test_quality_scores_tell_held_out_texts_apart(documents, spark):
 def test_digest_of_kept_bytes_is_that_of_the_text_without_repeats(documents):
     row = remove_repeated_passages(documents([(1, "short", "a")])).select(F.sha2("kept", 256).alias("h")).first()
     assert row.h == hashlib.sha256(b"short").hexdigest()
+
+
+def test_short_items_count_only_where_they_fill_a_line_or_sentence(documents, spark):
+    items = spark.createDataFrame([(1, "Paris"), (2, "What is 12 + 30?"), (3, None), (4, "...")], "item_id long, text string")
+    texts = ["We met in Paris last spring.", "Capital:\nPARIS\nRiver: Seine", "I wonder what is 12 30 doing here", "Solve this. What is 12 + 30? Then rest.", "Is it far? paris. Yes", None, ""]
+    found = find_leaks(documents([(i, t, "a") for i, t in enumerate(texts)]), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 2), (4, 1)}
+
+
+def test_verbatim_shares_equal_brute_force(documents, spark):
+    rng = random.Random(6)
+    words = [f"w{chr(97 + i)}x" for i in range(25)]
+    items = [(i, " ".join(rng.choices(words, k=rng.randrange(8, 40)))) for i in range(30)]
+    texts = []
+    for i in range(120):
+        own = rng.choice(items)[1].split()
+        a, b = sorted(rng.sample(range(len(own) + 1), 2))
+        texts.append(" ".join(rng.choices(words, k=rng.randrange(50)) + own[a:b] + rng.choices(words, k=rng.randrange(50))))
+    texts.append(" ".join(rng.choices(words, k=100_000)) + " " + items[0][1])
+    windows = lambda words: list(zip(*[words[i:] for i in range(8)]))
+    inside = [set(windows(t.split())) for t in texts]
+    expected = {}
+    for item, text in items:
+        places = windows(text.split())
+        for doc, own in enumerate(inside):
+            share = sum(p in own for p in places) / len(places)
+            if share >= 0.4:
+                expected[doc, item] = share
+    got = find_leaks(documents([(i, t, "a") for i, t in enumerate(texts)]), spark.createDataFrame(items, "item_id long, text string"), broadcast_windows=100).collect()
+    assert {(r.doc_id, r.item_id): r.share for r in got} == pytest.approx(expected) and len(expected) > 10

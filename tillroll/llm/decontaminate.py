@@ -35,40 +35,54 @@ def _words(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, keys: list[str], window: int) -> DataFrame:
-    """A row for each window and template: the window's place, its hash, and the array ``words`` it lies in.
+    """A row for each window and template: the window's place, its hash, and its ``own`` words.
 
-    Where the template in lower case is the same, there is one row.
+    Where the template in lower case is the same, there is one row. The arrays
+    of a text are made once, and each window takes only its part of them, so the
+    time grows with the length of the text and not with its square.
     """
     texts = texts.select(*keys, _words(F.col("text")).alias("words"))
     typed = F.transform("words", lambda w: F.xxhash64(template_word(w)))
     lower = F.transform("words", lambda w: F.xxhash64(template_word(F.lower(w))))
-    # The arrays of hashes are generated once, or they would be made anew for each window.
-    texts = texts.select(*keys, "words", F.explode(F.array(F.struct(typed.alias("typed"), lower.alias("lower")))).alias("template"))
-    last = F.size("template.typed") - window
-    both = lambda i: F.array_distinct(F.array(*[F.xxhash64(F.slice(f"template.{kind}", i + 1, window)) for kind in ("typed", "lower")]))
-    hashes = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), both))
-    texts = texts.select(*keys, "words", F.posexplode(hashes).alias("place", "hashes"))
-    return texts.select(*keys, "words", "place", F.explode("hashes").alias("window_hash"))
-
-
-def _whole_items(texts: DataFrame, items: DataFrame, broadcast_items: int) -> DataFrame | None:
-    """Texts that hold all words of an item in a row, in any letter case; None if no item has words."""
-    hashed = F.transform(_words(F.col("text")), lambda w: F.xxhash64(F.lower(w)))
-    items = items.select("item_id", hashed.alias("hashed")).where(F.size("hashed") > 0)
+    texts = texts.select(*keys, F.explode(F.array(F.struct("words", typed.alias("typed"), lower.alias("lower")))).alias("t"))
+    texts = texts.select(*keys, "t.words", "t.typed", "t.lower").where(F.size("words") >= window)
+    texts = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+    part = lambda c: F.slice(c, F.col("place") + 1, F.lit(window))
+    texts = texts.select(*keys, "words", "place", F.xxhash64(part("typed")).alias("a"), F.xxhash64(part("lower")).alias("b"))
+    hashes = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
+    return texts.select(*keys, "words", "place", F.explode(hashes).alias("window_hash")).select(*keys, "place", "window_hash", part("words").alias("own"))
+
+
+#: Where lines and sentences end.
+UNIT_END = r"[\n\r]+|(?<=[.!?])\s+"
+
+
+def _whole_items(texts: DataFrame, items: DataFrame, window: int, broadcast_items: int) -> DataFrame:
+    """Texts that hold all words of an item in a row, in any letter case.
+
+    Items of fewer than ``window`` words must fill a line or a sentence, since a
+    word or two of them stand in many texts by chance.
+    """
+    hashed = lambda text: F.transform(_words(text), lambda w: F.xxhash64(F.lower(w)))
+    items = items.select("item_id", hashed(F.col("text")).alias("hashed")).where(F.size("hashed") > 0)
     items = saved(items.select("item_id", F.size("hashed").alias("length"), F.xxhash64("hashed").alias("item_hash")), "whole-items")
-    lengths = [r.length for r in items.select("length").distinct().collect()]
-    if not lengths:
-        return None
-    texts = texts.select("doc_id", "text_hash", F.explode(F.array(hashed)).alias("hashed"))
-    texts = texts.select("*", F.explode(F.array(*[F.lit(n) for n in sorted(lengths)])).alias("length")).where(F.size("hashed") >= F.col("length"))
-    runs = F.transform(F.sequence(F.lit(0), F.size("hashed") - F.col("length")), lambda i: F.xxhash64(F.slice("hashed", i + 1, F.col("length"))))
-    texts = texts.select("doc_id", "text_hash", "length", F.explode(F.array_distinct(runs)).alias("item_hash"))
-    wanted = F.broadcast(items) if items.count() <= broadcast_items else items
-    return texts.join(wanted, ["length", "item_hash"]).select("doc_id", "text_hash", "item_id", F.lit(1.0).alias("share"))
+    wanted = F.broadcast(items) if items.limit(broadcast_items + 1).count() <= broadcast_items else items
+
+    lines, sentences = F.split("text", r"[\n\r]+"), F.split("text", UNIT_END)
+    units = texts.select("doc_id", "text_hash", F.explode(F.array_distinct(F.concat(lines, sentences))).alias("unit")).select("doc_id", "text_hash", hashed(F.col("unit")).alias("hashed"))
+    found = units.select("doc_id", "text_hash", F.size("hashed").alias("length"), F.xxhash64("hashed").alias("item_hash")).where(F.col("length") < window)
+
+    lengths = [r.length for r in items.where(F.col("length") >= window).select("length").distinct().collect()]
+    if lengths:
+        runs = texts.select("doc_id", "text_hash", F.explode(F.array(hashed(F.col("text")))).alias("hashed"))
+        runs = runs.withColumn("length", F.explode(F.array(*[F.lit(n) for n in sorted(lengths)]))).where(F.size("hashed") >= F.col("length"))
+        runs = runs.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("hashed") - F.col("length") + 1)))
+        found = found.union(runs.select("doc_id", "text_hash", "length", F.xxhash64(F.slice("hashed", F.col("place"), F.col("length")))))
+    return found.join(wanted, ["length", "item_hash"]).select("doc_id", "text_hash", "item_id", F.lit(1.0).alias("share"))
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.4, broadcast_windows: int = 1_000_000
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_share: float = 0.4, broadcast_windows: int = 100_000
 ) -> DataFrame:
     """Pairs of documents and the benchmark items they contain.
 
@@ -78,25 +92,27 @@ def find_leaks(
 
     A window needs plain words in at least half of its places. An item without
     such a window, because it is short or mostly numbers and names, is found
-    where all its words follow each other unchanged. NULL and empty texts match
+    where all its words follow each other unchanged; one of fewer than
+    ``window`` words only where it fills a line or a sentence. NULL and empty texts match
     nothing. Rows with equal id and text give one pair. The
     benchmark's windows are broadcast if there are at most ``broadcast_windows``
-    of them; more are joined by shuffle.
+    of them with no word over 100 characters; others are joined by shuffle.
     """
     benchmark = benchmark.select(F.col("item_id"), F.col("text")).where("text is not null").distinct()
-    items = _windows(benchmark.withColumn("item_text", F.xxhash64("text")), ["item_id", "item_text"], window).withColumn("own", F.slice("words", F.col("place") + 1, window)).drop("words")
+    items = _windows(benchmark.withColumn("item_text", F.xxhash64("text")), ["item_id", "item_text"], window)
     plain = F.size(F.filter("own", lambda w: template_word(w) == w))
     items = saved(items.where(plain * 2 >= window).withColumnRenamed("place", "item_place"), "benchmark-windows")
-    wanted = F.broadcast(items) if items.limit(broadcast_windows + 1).count() <= broadcast_windows else items
+    long_word = F.exists("own", lambda w: F.length(w) > 100)
+    small = items.limit(broadcast_windows + 1).count() <= broadcast_windows and items.where(long_word).isEmpty()
+    wanted = F.broadcast(items) if small else items
 
     texts = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text")).where("text is not null")
-    found = _windows(texts, ["doc_id", "text_hash"], window).join(wanted, "window_hash")
-    pairs = F.arrays_zip(F.col("own").alias("a"), F.slice("words", F.col("place") + 1, window).alias("b"))
+    found = _windows(texts, ["doc_id", "text_hash"], window).withColumnRenamed("own", "other").join(wanted, "window_hash")
+    found = saved(found.select("doc_id", "text_hash", "item_id", "item_place", (F.col("place") - F.col("item_place")).alias("shift"), "own", "other"), "benchmark-matches")
+    pairs = F.arrays_zip(F.col("own").alias("a"), F.col("other").alias("b"))
     # What stood in the placeholders, in lower case.
     pairs = F.transform(F.filter(pairs, lambda s: template_word(s["a"]) != s["a"]), lambda s: F.struct(F.lower(s["a"]).alias("a"), F.lower(s["b"]).alias("b")))
-    shift = F.col("place") - F.col("item_place")
-    found = found.select("doc_id", "text_hash", "item_id", "item_place", shift.alias("shift"), pairs.alias("slots"))
-    found = saved(found, "benchmark-matches")
+    found = found.select("doc_id", "text_hash", "item_id", "item_place", "shift", pairs.alias("slots"))
 
     slots = F.array_distinct(F.flatten(F.collect_set("slots")))
     copy = ["doc_id", "text_hash", "item_id", "shift"]
@@ -114,9 +130,10 @@ def find_leaks(
 
     searched = items.select(F.col("item_id").alias("of_item"), F.col("item_text").alias("of_text")).distinct()
     same = F.col("item_id").eqNullSafe(F.col("of_item")) & (F.xxhash64("text") == F.col("of_text"))
-    whole = _whole_items(texts, benchmark.join(searched, same, "left_anti"), broadcast_windows)
-    if whole is None:
+    rest = saved(benchmark.join(searched, same, "left_anti"), "items-without-windows")
+    if rest.isEmpty():
         return matched
+    whole = _whole_items(texts, rest, window, broadcast_windows)
     return matched.unionByName(whole).groupBy(*copy[:3]).agg(F.max("share").alias("share"))
 
 
