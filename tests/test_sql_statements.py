@@ -10,6 +10,7 @@ import pytest
 
 from oracle import assert_same_rows
 from tillroll import jobs
+from tillroll.operators import further_sql as X
 from tillroll.operators import quality_sql as Q
 from tillroll.operators import reports_sql as R
 from tillroll.plans import silver_sql as S
@@ -76,6 +77,11 @@ CASES = {
     "payment_method_split": (jobs.payment_method_split_job, R.PAYMENT_METHOD_SPLIT_SQL),
     "landing_delay_profile": (jobs.landing_delay_profile_job, R.LANDING_DELAY_PROFILE_SQL),
     "ambiguous_date_audit": (jobs.ambiguous_date_audit_job, Q.AMBIGUOUS_DATE_AUDIT_SQL),
+    "customer_cohorts": (jobs.customer_cohorts_job, X.CUSTOMER_COHORTS_SQL),
+    "products_bought_together": (jobs.products_bought_together_job, X.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "product_returns": (jobs.product_returns_job, X.PRODUCT_RETURNS_SQL),
+    "silver_dates_by_landing": (jobs.silver_dates_by_landing_job, X.SILVER_DATES_BY_LANDING_SQL),
+    "silver_last_sale_price": (jobs.silver_last_sale_price_job, X.SILVER_LAST_SALE_PRICE_SQL),
     "monthly_restatement": (jobs.monthly_restatement_job, R.MONTHLY_RESTATEMENT_SQL),
     "customer_repeat_rate": (jobs.customer_repeat_rate_job, R.CUSTOMER_REPEAT_RATE_SQL),
 }

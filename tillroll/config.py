@@ -143,6 +143,8 @@ class CleaningConfig:
     category_mapping: dict[str, str] = field(default_factory=lambda: dict(CATEGORY_MAPPING))
     date_column: str = "transaction_date"
     date_formats: tuple[str, ...] = DATE_FORMATS
+    # Read ambiguous dates by this landing time; None reads them month first.
+    landing_column: str | None = None
     key_column: str = "product_id"
     quantity_column: str = "quantity"
     price_column: str = "price"

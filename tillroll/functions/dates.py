@@ -65,6 +65,18 @@ def resolve_date_column(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Col
     return F.coalesce(parse_date(c, formats), parse_calendar_dump(c))
 
 
+def resolve_date_by_landing(c: Column, loaded_at: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Like :func:`resolve_date_column`, but an ambiguous text is read by when its row landed.
+
+    No sale lands before it happens, and most land soon after. Of two possible
+    dates the later one that is not after the landing day wins; if both are
+    after it, or the landing time is missing, the first layout does.
+    """
+    readings = F.array_compact(F.array(*[_parse_with(c, fmt) for fmt in formats]))
+    possible = F.array_max(F.filter(readings, lambda d: d <= F.to_date(loaded_at)))
+    return F.coalesce(possible, F.get(readings, F.lit(0)), parse_calendar_dump(c))
+
+
 def date_layout(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """Label of the layout a text is read with: a format, ``calendar`` or ``unparsed``."""
     label = F.when(parse_calendar_dump(c).isNotNull(), F.lit(CALENDAR_LABEL)).otherwise(F.lit(UNPARSED_LABEL))

@@ -19,9 +19,10 @@ from tillroll.config import DEFAULT_CONFIG
 from tillroll.functions.dates import parse_calendar_dump, parse_date
 from tillroll.operators import quality, reports
 from tillroll.operators.cleaning import latest_by_key
-from tillroll.operators.customers import customer_master
-from tillroll.operators.pricing import with_standard_products
-from tillroll.plans.silver import SilverStages, classified_rows, price_flagged_rows, silver_stages, silver_with_contacts
+from tillroll.operators.customers import customer_cohorts, customer_master, products_bought_together
+from tillroll.operators.pricing import backfill, enrich, keep_nonnegative, with_revenue, with_standard_products
+from tillroll.operators.spelling import city_spelling_groups
+from tillroll.plans.silver import SilverStages, classified_rows, price_flagged_rows, silver_last_sale_price, silver_stages, silver_with_contacts
 from tillroll.sources.feeds import conform_feeds, conform_products, load_sources
 
 # Column orders of the intermediate stages, as each is published.
@@ -625,3 +626,52 @@ def customer_master_job(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
     """How far each month's revenue has moved since its closing run."""
     return reports.monthly_restatement(silver(spark, folder))
+
+
+def customer_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many return in each later month."""
+    return customer_cohorts(silver(spark, folder))
+
+
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that at least 1 % of all customers have both bought."""
+    return products_bought_together(silver(spark, folder))
+
+
+# ---- other readings of the same sales ------------------------------------------------------------
+
+def silver_dates_by_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with ambiguous dates read by when the sale landed."""
+    src = load_sources(spark, folder)
+    return silver_stages(src.feeds, src.products, replace(DEFAULT_CONFIG, landing_column="loaded_at")).silver
+
+
+def silver_last_sale_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver with missing prices taken from the product's last sale, and where each price is from."""
+    src = load_sources(spark, folder)
+    return silver_last_sale_price(src.feeds, src.products, DEFAULT_CONFIG)
+
+
+def product_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and value sold and returned per product."""
+    s = stages(spark, folder)
+    returned = s.deduplicated.where("quantity < 0").withColumn("quantity", -F.col("quantity"))
+    returned = keep_nonnegative(with_revenue(backfill(enrich(returned, s.prices))))
+    return reports.product_returns(s.silver, returned)
+
+
+def silver_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes in silver if discounts are amounts instead of fractions, sale by sale."""
+    return reports.table_changes(silver(spark, folder), revenue_amount_discount_job(spark, folder))
+
+
+def city_spelling_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city as written, with the spelling that stands for its group."""
+    return city_spelling_groups(silver(spark, folder))
+
+
+def drop_drift_job(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Each nightly drop's price level against that of the drops before it."""
+    from tillroll.plans.drift import watch_drops
+
+    return watch_drops(spark, load_sources(spark, folder), own_database("drift", folder, database))

@@ -309,3 +309,41 @@ def ordered_reports(gold: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def product_returns(silver: DataFrame, returns: DataFrame) -> DataFrame:
+    """Units and value sold and returned per product, with the share of units that came back.
+
+    ``returns`` has the returned lines with positive ``quantity`` and ``revenue``.
+    """
+    sides = [df.select("product_id", F.col("quantity").alias(units), F.col("revenue").alias(value)) for df, units, value in ((silver, "units_sold", "revenue"), (returns, "units_returned", "returned_value"))]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    none = F.lit(0)
+    out = both.groupBy("product_id").agg(
+        F.coalesce(F.sum("units_sold"), none).alias("units_sold"),
+        F.coalesce(money_sum(F.col("revenue")), none.cast(MONEY_TYPE)).alias("revenue"),
+        F.coalesce(F.sum("units_returned"), none).alias("units_returned"),
+        F.coalesce(money_sum(F.col("returned_value")), none.cast(MONEY_TYPE)).alias("returned_value"),
+    )
+    return out.withColumn("return_rate", F.when(F.col("units_sold") != 0, F.col("units_returned").cast("double") / F.col("units_sold")))
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Which sales were added, removed or changed between two builds of one table, with their revenue in each.
+
+    Equal rows cancel one for one, NULL being equal to NULL. Of the rows left
+    over for a key, as many as both sides have count as changed. Keys without
+    such rows are left out. Copies are counted before anything is compared.
+    """
+    columns = before.columns
+    both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    rows = both.groupBy(*columns).agg(F.sum("_side").alias("_left"), F.count_if(F.col("_side") < 0).alias("_before"), F.count_if(F.col("_side") > 0).alias("_after"))
+    total = lambda copies: money_sum(F.col("revenue") * F.col(copies).cast("decimal(10,0)"))
+    sums = rows.groupBy(key).agg(
+        F.sum(F.greatest("_left", F.lit(0))).alias("_more"), F.sum(F.greatest(-F.col("_left"), F.lit(0))).alias("_less"), total("_before").alias("_was"), total("_after").alias("_is")
+    )
+    changed, none = F.least("_more", "_less"), F.lit(0).cast(MONEY_TYPE)
+    return sums.where("_more + _less > 0").select(
+        key, (F.col("_more") - changed).alias("added_rows"), (F.col("_less") - changed).alias("removed_rows"), changed.alias("changed_rows"),
+        F.coalesce("_was", none).alias("revenue_before"), F.coalesce("_is", none).alias("revenue_after"),
+    )

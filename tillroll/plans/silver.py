@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.config import DEFAULT_CONFIG, FEED_SCHEMA, MASKED_NONE, NOT_PROVIDED, SILVER_COLUMNS, UNKNOWN, CleaningConfig
+from tillroll.operators.asof import last_before
 from tillroll.operators.cleaning import (
     conform_schema,
     drop_exact_duplicates,
@@ -27,7 +28,7 @@ from tillroll.operators.cleaning import (
     union_sources,
 )
 from tillroll.operators.dates import resolve_date, with_date_parts
-from tillroll.operators.pricing import backfill, enrich, keep_nonnegative, standard_prices, with_revenue
+from tillroll.operators.pricing import backfill, enrich, fits_broadcast, keep_nonnegative, standard_prices, with_revenue
 from tillroll.operators.privacy import mask_pii
 from tillroll.operators.quality import rejection_reason
 from tillroll.sources.feeds import conform_feed, conform_products, landed_near
@@ -59,6 +60,28 @@ def silver_with_contacts(feeds: Mapping[str, DataFrame], products: DataFrame, co
     return silver_stages(feeds, products, replace(config, pii_columns=())).silver
 
 
+def silver_last_sale_price(feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Silver whose missing prices come from the product's last sale before that day, else from the product table.
+
+    ``price_source`` says where each price is from: ``sale``, ``last_sale`` or
+    ``product_table``. Only prices above 0 count as sale prices, and of several
+    on one day the smallest. Filled prices are never passed on.
+    """
+    s = silver_stages(feeds, products, config)
+    key, day, price = config.key_column, config.date_column, config.price_column
+    known = s.masked.where(F.col(price) > 0).groupBy(key, day).agg(F.min(price).alias(price))
+    last = last_before(s.masked.where(F.col(price).isNull()), known, key, day, price).withColumnsRenamed({key: "_key", day: "_day", price: "_last_sale"})
+    if fits_broadcast(last, config.broadcast_max_rows):
+        last = F.broadcast(last)
+    # Rows with a price look nothing up.
+    asks = F.col(price).isNull()
+    rows = s.enriched.join(last, (F.when(asks, F.col(key)) == F.col("_key")) & (F.when(asks, F.col(day)) == F.col("_day")), "left").drop("_key", "_day")
+    source = F.when(~asks, "sale").when(F.col("_last_sale").isNotNull(), "last_sale").otherwise("product_table")
+    rows = rows.withColumn("price_source", source).withColumn(price, F.coalesce(price, "_last_sale")).drop("_last_sale")
+    priced = with_revenue(backfill(rows, price), price, config.quantity_column, config.discount_column, config.discount_kind)
+    return order_silver(keep_nonnegative(priced, "revenue"))
+
+
 def order_silver(df: DataFrame) -> DataFrame:
     """Silver's published column order; columns silver does not know follow at the end."""
     known = [c for c in SILVER_COLUMNS if c in df.columns]
@@ -83,7 +106,7 @@ def clean_stages(
     s["quantity_valid"] = keep_positive(s["customer_filled"], config.quantity_column) if filters else s["customer_filled"]
     s["standardized"] = standardize_text(s["quantity_valid"], exclude=(*config.text_exclude, config.key_column))
     s["categories_mapped"] = map_values(s["standardized"], "category", config.category_mapping)
-    s["dates_resolved"] = resolve_date(s["categories_mapped"], config.date_column, config.date_formats)
+    s["dates_resolved"] = resolve_date(s["categories_mapped"], config.date_column, config.date_formats, config.landing_column)
     s["date_parts"] = with_date_parts(s["dates_resolved"], config.date_column)
     s["masked"] = mask_pii(s["date_parts"], config.pii_columns, MASKED_NONE)
     s["prices"] = standard_prices(products, config.key_column, config.price_column)
