@@ -230,3 +230,8 @@ def test_share_is_null_when_the_total_is_zero(spark):
     assert [r.revenue_share for r in with_share(zero).collect()] == [None, None]
     some = spark.createDataFrame([("Online", Decimal("3.00")), ("Offline", Decimal("1.00"))], "sales_channel string, total_revenue decimal(18,2)")
     assert sorted(r.revenue_share for r in with_share(some).collect()) == [0.25, 0.75]
+
+
+def test_large_prices_are_multiplied_exactly(spark):
+    row = spark.createDataFrame([(10000004999.9995, 0.999999, 1)], "price double, discount double, quantity long")
+    assert row.select(line_revenue(F.col("price"), F.col("quantity"), F.col("discount")).alias("r")).first().r == Decimal("10000.00")

@@ -91,6 +91,8 @@ QUANTITY_TYPE = T.DecimalType(12, 3)
 LARGE_PRICE_TYPE = T.DecimalType(20, 4)
 LARGE_DISCOUNT_TYPE = T.DecimalType(16, 6)
 LARGE_QUANTITY_TYPE = T.DecimalType(18, 3)
+# With a large price and a usual discount, whole quantities up to here still give an exact product.
+SMALL_QUANTITY_TYPE = T.DecimalType(6, 0)
 MONEY_TYPE = T.DecimalType(18, 2)
 
 # Silver column order, as published.

@@ -22,6 +22,7 @@ from tillroll.config import (
     MONEY_TYPE,
     PRICE_TYPE,
     QUANTITY_TYPE,
+    SMALL_QUANTITY_TYPE,
 )
 
 _INT_UNITS = "decimal(38,0)"
@@ -39,7 +40,8 @@ def line_revenue(
     price x (1 - discount) x quantity. With ``kind="amount"`` it is subtracted
     per unit: (price - discount) x quantity. Without a discount column the
     revenue is price x quantity. The product is exact (price to 4 places,
-    discount to 6, quantity to 3). It is NULL when any input is NULL or NaN; a
+    discount to 6, quantity to 3), for prices of 10 billion and more with whole
+    quantities below a million. It is NULL when any input is NULL or NaN; a
     revenue too large for the money type stops the job with an error.
     """
     if kind not in ("fraction", "amount"):
@@ -54,13 +56,15 @@ def line_revenue(
         return F.round(unit * quantity.try_cast(quantity_type), 2).try_cast(MONEY_TYPE)
 
     exact = product(PRICE_TYPE, QUANTITY_TYPE, DISCOUNT_TYPE)
+    is_small = quantity.try_cast(SMALL_QUANTITY_TYPE) == quantity
+    exact_large = F.when(is_small, product(LARGE_PRICE_TYPE, SMALL_QUANTITY_TYPE, DISCOUNT_TYPE))
     large = product(LARGE_PRICE_TYPE, LARGE_QUANTITY_TYPE, LARGE_DISCOUNT_TYPE)
     inputs = [price, quantity] if discount is None else [price, quantity, discount]
     known = F.lit(True)
     for value in inputs:
         known = known & value.isNotNull() & ~F.isnan(value.try_cast("double"))
     too_large = F.raise_error(F.concat(F.lit("revenue exceeds decimal(18,2): "), F.concat_ws(" x ", *[v.cast("string") for v in inputs])))
-    return F.coalesce(exact, F.when(known, F.coalesce(large, too_large.cast(MONEY_TYPE))))
+    return F.coalesce(exact, F.when(known, F.coalesce(exact_large, large, too_large.cast(MONEY_TYPE))))
 
 
 def money_sum(c: Column) -> Column:
