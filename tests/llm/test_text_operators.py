@@ -8,6 +8,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from tillroll.llm.decontaminate import find_leaks, remove_leaks
 from tillroll.llm.license_scan import SENTENCES, scan_licenses
 from tillroll.llm.quality import score_quality, train_quality
 from tillroll.llm.repeated_passages import remove_repeated_passages
-from tillroll.llm.similar_documents import keep_one_of_each, link_similar
+from tillroll.llm.similar_documents import keep_one_of_each, link_similar, share_front
 from tillroll.llm.token_count import count_tokens
 
 ODD = [(1, None, "a"), (2, "", "a"), (3, " \n ", None), (None, "no id here", "a"), (4, "twice the same", "a"), (4, "twice the same", "a")]
@@ -74,6 +75,23 @@ def test_similar_documents_equal_brute_force(documents):
     assert link_similar(documents([])).count() == keep_one_of_each(documents([])).count() == 0
 
 
+def test_similar_sets_always_share_their_front():
+    rng = np.random.default_rng(2)
+    passed = similar = 0
+    for _ in range(3000):
+        base = rng.choice(400, rng.integers(1, 60), replace=False).astype(np.uint64)
+        other = np.unique(np.where(rng.random(len(base)) < rng.choice([0.02, 0.1, 0.8]), rng.integers(0, 400, len(base)), base)).astype(np.uint64)
+        base, both = np.sort(base), len(np.intersect1d(base, other))
+        # Shingles without a partner anywhere are left out of the arrays but count in the sizes.
+        alone = int(rng.integers(0, 4))
+        found = share_front(base, other, len(base) + alone, len(other), 80)
+        if 100 * both >= 80 * (len(base) + alone + len(other) - both):
+            similar += 1
+            assert found
+        passed += found
+    assert 100 < similar <= passed < 2900
+
+
 def test_one_of_each_group_stays_also_without_ids(documents):
     text, other = made_up(1, 100), made_up(2, 100)
     rows = [(None, text, "a"), (None, f"{text} end", "a"), (None, f"{text} stop", "a"), (None, other, "a"), (7, f"{other} end", "a"), (None, "", "a")]

@@ -3,12 +3,15 @@
 A similar pair must share shingles at the front of both sets, whatever order
 puts the shingles in a row. Two orders are used, and a pair must pass both:
 
-1. by hash. Each document looks at its shingles in the first quarter of all
-   hash values. If too few of them occur elsewhere, it has no partner at all.
-2. by rarity. Only documents that share one of their rarest shingles are
-   candidates. Shingles of passages that many documents quote come last.
+1. by rarity. Only documents that share one of their rarest shingles meet.
+   Shingles of passages that many documents quote come last.
+2. by hash. Of these pairs only those stay that also share one of the shingles
+   with the smallest hashes.
 
-Candidates are then verified exactly. Equal sets are one node from the start.
+Before that, each document looks at its shingles in the first quarter of all
+hash values. If too few of them occur elsewhere, it has no partner at all.
+
+Pairs that pass are verified exactly. Equal sets are one node from the start.
 In each group of candidates all are first compared with the most typical one;
 only pairs that this leaves in different components are compared afterwards.
 """
@@ -160,12 +163,13 @@ def _shared_numbers(shared: DataFrame) -> DataFrame:
 
 
 def _shared_bodies(shared: DataFrame) -> DataFrame:
-    """One row for each ``node`` with its ``shared`` shingles: their number, ``shingles`` and ``counts`` (NumPy bytes)."""
+    """One row for each ``node`` with its ``shared`` shingles: their number, ``shingles`` by hash and ``counts`` (NumPy bytes)."""
 
     def gather(table: pa.Table) -> pa.Table:
         nodes = np.repeat(_unpacked(table, "nodes", np.int64), _unpacked(table, "sizes", np.uint32))
-        order = np.argsort(nodes, kind="stable")
-        shingles, counts = _unpacked(table, "shingles", np.uint64)[order], _unpacked(table, "counts", np.uint32)[order]
+        shingles = _unpacked(table, "shingles", np.uint64)
+        order = np.lexsort((shingles, nodes))
+        shingles, counts = shingles[order], _unpacked(table, "counts", np.uint32)[order]
         nodes, first, number = np.unique(nodes[order], return_index=True, return_counts=True)
         ends = first + number
         return pa.table({
@@ -178,6 +182,14 @@ def _shared_bodies(shared: DataFrame) -> DataFrame:
     return shared.groupBy("range").applyInArrow(gather, "node long, shared long, shingles binary, counts binary")
 
 
+def _front_length(size: int, shared: int, percent: int) -> int:
+    """How many of a set's ``shared`` shingles stand at its front, in any order that begins with those no other set has.
+
+    Similar sets have a common shingle there.
+    """
+    return max(0, shared - -(-percent * size // 100) + 1)
+
+
 def _front(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, of which a similar set has at least one."""
 
@@ -186,8 +198,7 @@ def _front(sets: DataFrame, percent: int) -> DataFrame:
             for row in range(batch.num_rows):
                 size = batch["n_shingles"][row].as_py()
                 shingles, counts = np.frombuffer(batch["shingles"][row].as_py(), np.uint64), np.frombuffer(batch["counts"][row].as_py(), np.uint32)
-                unique = size - len(shingles)
-                length = size - -(-percent * size // 100) + 1 - unique
+                length = _front_length(size, len(shingles), percent)
                 chosen = shingles[np.lexsort((shingles, counts))[:length]].view(np.int64)
                 same = lambda value: pa.array(np.full(len(chosen), value, np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(chosen), same(batch["node"][row].as_py()), same(size), same(len(shingles))], ["shingle", "node", "size", "shared"])
@@ -201,8 +212,14 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     return 100 * most >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
 
 
+def share_front(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int, percent: int) -> bool:
+    """Whether two sets, given by their shared shingles in order, have a common one at the front."""
+    a, b = a[: _front_length(size_a, len(a), percent)], b[: _front_length(size_b, len(b), percent)]
+    return bool(np.intersect1d(a, b, assume_unique=True).size)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar."""
+    """The pairs ``a``, ``b`` whose sets are similar. They must share a shingle at the front by hash to be compared as a whole."""
     left = sets.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"), F.col("shingles").alias("set_b"))
 
@@ -211,8 +228,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             good = np.zeros(batch.num_rows, bool)
             for row in range(batch.num_rows):
                 a, b = (np.frombuffer(batch[c][row].as_py(), np.uint64) for c in ("set_a", "set_b"))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                good[row] = 100 * both >= percent * (batch["size_a"][row].as_py() + batch["size_b"][row].as_py() - both)
+                size_a, size_b = batch["size_a"][row].as_py(), batch["size_b"][row].as_py()
+                if share_front(a, b, size_a, size_b, percent):
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    good[row] = 100 * both >= percent * (size_a + size_b - both)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(good))
 
     return pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", "set_a", "set_b").mapInArrow(verify, "a long, b long")
