@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontaminate import find_leaks, remove_leaks
-from tillroll.llm.license_scan import SENTENCES, scan_licenses
+from tillroll.llm.license_scan import NOTICES, RULES, SENTENCES, scan_licenses
 from tillroll.llm.quality import score_quality, train_quality
 from tillroll.llm.repeated_passages import remove_repeated_passages
 from tillroll.llm.similar_documents import keep_one_of_each, link_similar, share_front
@@ -166,6 +166,17 @@ def test_licenses_follow_their_sentences_in_order(documents):
     assert scan_licenses(documents([])).count() == 0
 
 
+def test_every_notice_tag_and_text_is_found(documents):
+    texts = [(spdx, f"Some words before it.\n{SENTENCES[notice][0]}.\nAnd after.") for spdx, notice, _ in NOTICES]
+    texts += [(spdx, f"#!/bin/sh\n# SPDX-License-Identifier: {spdx}\n\necho a: b") for spdx, _, _ in NOTICES]
+    texts += [(name, "Copyright 2026\n\n" + ".\n".join(SENTENCES[s][0] for s in ids) + "\n\nThe rest of the text.") for name, ids in RULES]
+    texts += [("GPL-3.0", "// SPDX-License-Identifier: GPL-3.0-or-later\n"), ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1-only")]
+    rows = [(i, text, "a") for i, (_, text) in enumerate(texts)]
+    rows += [(900, "We compare the MIT License with the GPLv3 here.", "a"), (901, "SPDX-License-Identifier: None\nof these", "a")]
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents(rows)).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(texts)} and len({name for name, _ in texts}) >= 30
+
+
 def test_wrapped_licence_texts_are_found(documents):
     # The holders' names are made up for the test.
     mit = """MIT License

@@ -14,9 +14,60 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known licence sentences by identifier, as they stand in the licences' own texts and notices.
-SENTENCES = {
-    "mit-notice": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License"],
+#: How a notice names its licence.
+NOTICE_FORMS = [
+    "Licensed under {}",
+    "Released under {}",
+    "Distributed under {}",
+    "This project is licensed under {}",
+    "This software is licensed under {}",
+    "This work is licensed under {}",
+]
+
+#: SPDX identifier of each licence, the identifier of its notices, and its names in them.
+NOTICES = [
+    ("MIT", "mit-notice", ["the MIT License"]),
+    ("MIT-0", "mit-0-notice", ["the MIT No Attribution License", "MIT-0"]),
+    ("Apache-2.0", "apache-2-notice", ["the Apache License, Version 2.0", 'the Apache License, Version 2.0 (the "License")', "the Apache License 2.0"]),
+    ("GPL-2.0", "gpl-2-notice", ["the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPLv2"]),
+    ("GPL-3.0", "gpl-3-notice", ["the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPLv3"]),
+    ("LGPL-2.1", "lgpl-2.1-notice", ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1", "the LGPLv2.1"]),
+    ("LGPL-3.0", "lgpl-3-notice", ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0", "the LGPLv3"]),
+    ("AGPL-3.0", "agpl-3-notice", ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0", "the AGPLv3"]),
+    ("BSD-2-Clause", "bsd-2-notice", ["the BSD 2-Clause License", "the Simplified BSD License"]),
+    ("BSD-3-Clause", "bsd-3-notice", ["the BSD 3-Clause License", "the New BSD License"]),
+    ("0BSD", "0bsd-notice", ["the BSD Zero Clause License", "the Zero-Clause BSD License"]),
+    ("ISC", "isc-notice", ["the ISC License"]),
+    ("MPL-2.0", "mpl-2-name", ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"]),
+    ("EPL-1.0", "epl-1-notice", ["the Eclipse Public License 1.0", "the Eclipse Public License v1.0"]),
+    ("EPL-2.0", "epl-2-notice", ["the Eclipse Public License 2.0", "the Eclipse Public License v2.0"]),
+    ("BSL-1.0", "boost-notice", ["the Boost Software License, Version 1.0", "the Boost Software License 1.0"]),
+    ("Zlib", "zlib-notice", ["the zlib License"]),
+    ("Unlicense", "unlicense-notice", ["the Unlicense"]),
+    ("WTFPL", "wtfpl-notice", ["the WTFPL"]),
+    ("Artistic-2.0", "artistic-2-notice", ["the Artistic License 2.0"]),
+    ("EUPL-1.2", "eupl-notice", ["the EUPL", "the EUPL 1.2", "the European Union Public Licence 1.2"]),
+    ("OFL-1.1", "ofl-notice", ["the SIL Open Font License, Version 1.1", "the SIL Open Font License 1.1"]),
+    ("CDDL-1.0", "cddl-notice", ["the Common Development and Distribution License 1.0"]),
+    ("PostgreSQL", "postgresql-notice", ["the PostgreSQL License"]),
+    ("NCSA", "ncsa-notice", ["the University of Illinois/NCSA Open Source License"]),
+    ("CC0-1.0", "cc0-notice", ["CC0 1.0", "CC0 1.0 Universal"]),
+    ("CC-BY-4.0", "cc-by-4-notice", ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]),
+    ("CC-BY-SA-4.0", "cc-by-sa-4-notice", ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"]),
+    ("CC-BY-NC-4.0", "cc-by-nc-4-notice", ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"]),
+    ("CC-BY-ND-4.0", "cc-by-nd-4-notice", ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"]),
+    ("CC-BY-NC-SA-4.0", "cc-by-nc-sa-4-notice", ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"]),
+]
+
+
+def _notices(spdx: str, names: list[str]) -> list[str]:
+    """Sentences that name a licence, and the tags that source files carry."""
+    tags = [spdx, f"{spdx}-only", f"{spdx}-or-later"] if "GPL" in spdx else [spdx]
+    return [form.format(name) for name in names for form in NOTICE_FORMS] + [f"SPDX-License-Identifier: {tag}" for tag in tags]
+
+
+#: Sentences of the licences' own texts and grants by identifier.
+TEXT_SENTENCES = {
     "mit-grant": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
         " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,"
@@ -45,9 +96,6 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
         " from this software without specific prior written permission"
     ],
-    "apache-2-notice": ["Licensed under the Apache License, Version 2.0", 'Licensed under the Apache License, Version 2.0 (the "License")'],
-    "gpl-2-notice": ["This work is licensed under the GNU General Public License, version 2"],
-    "gpl-3-notice": ["This work is licensed under the GNU General Public License, version 3"],
     "gpl-2-grant": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as"
         " published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
@@ -56,32 +104,118 @@ SENTENCES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
         " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
     ],
-    "cc-by-4-notice": ["Licensed under CC BY 4.0"],
-    "cc-by-sa-4-notice": ["Licensed under CC BY-SA 4.0"],
-    "cc-by-nc-4-notice": ["Licensed under CC BY-NC 4.0"],
+    "lgpl-2.1-grant": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+        " as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version"
+    ],
+    "lgpl-3-grant": [
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+        for work in ("library", "program")
+    ],
+    "agpl-3-grant": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License"
+        " as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+    ],
+    "mit-0-grant": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+        " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,"
+        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
+        " furnished to do so"
+    ],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "boost-grant": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying"
+        " documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the"
+        " Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do"
+        " so, all subject to the following"
+    ],
+    "zlib-grant": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and"
+        " redistribute it freely, subject to the following restrictions"
+    ],
+    "postgresql-grant": [
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee, and without a"
+        " written agreement is hereby granted, provided that the above copyright notice and this paragraph and the following two"
+        " paragraphs appear in all copies"
+    ],
+    "ncsa-grant": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+        " (the \"Software\"), to deal with the Software without restriction, including without limitation the rights to use, copy, modify,"
+        " merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
+        " furnished to do so, subject to the following conditions"
+    ],
+    "apache-2-title": ["Apache License Version 2.0, January 2004", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "gpl-2-title": ["GNU General Public License Version 2, June 1991"],
+    "gpl-3-title": ["GNU General Public License Version 3, 29 June 2007"],
+    "lgpl-2.1-title": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "lgpl-3-title": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "agpl-3-title": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "mpl-2-title": ["Mozilla Public License Version 2.0"],
+    "epl-1-title": ["Eclipse Public License - v 1.0"],
+    "epl-2-title": ["Eclipse Public License - v 2.0"],
+    "wtfpl-title": ["Do What The Fuck You Want To Public License Version 2, December 2004"],
+    "artistic-2-title": ["The Artistic License 2.0"],
+    "eupl-title": ["European Union Public Licence v. 1.2"],
+    "ofl-title": ["SIL Open Font License Version 1.1 - 26 February 2007"],
+    "cddl-title": ["Common Development and Distribution License (CDDL) Version 1.0"],
+    "cc0-title": ["CC0 1.0 Universal"],
+    "cc-by-4-title": ["Creative Commons Attribution 4.0 International Public License"],
+    "cc-by-sa-4-title": ["Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "cc-by-nc-4-title": ["Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "cc-by-nd-4-title": ["Creative Commons Attribution-NoDerivatives 4.0 International Public License"],
+    "cc-by-nc-sa-4-title": ["Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International Public License"],
     "mpl-2-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "unlicense-grant": ["This is free and unencumbered software released into the public domain"],
 }
 
-#: Licence, and the sentences that must follow in this order. A rule that holds also hides the rules it extends.
-RULES = [
-    ("MIT", ["mit-notice"]),
+#: All known sentences by identifier.
+SENTENCES = {notice: _notices(spdx, names) for spdx, notice, names in NOTICES} | TEXT_SENTENCES
+
+#: Licence, and the sentences of its text that must follow in this order. A rule that holds also hides the rules it extends.
+TEXT_RULES = [
     ("MIT", ["mit-grant", "mit-notice-kept"]),
+    ("MIT-0", ["mit-0-grant"]),
     ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("Apache-2.0", ["apache-2-notice"]),
-    ("GPL-2.0", ["gpl-2-notice"]),
     ("GPL-2.0", ["gpl-2-grant"]),
-    ("GPL-3.0", ["gpl-3-notice"]),
     ("GPL-3.0", ["gpl-grant"]),
-    ("CC-BY-4.0", ["cc-by-4-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
+    ("LGPL-2.1", ["lgpl-2.1-grant"]),
+    ("LGPL-3.0", ["lgpl-3-grant"]),
+    ("AGPL-3.0", ["agpl-3-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("PostgreSQL", ["postgresql-grant"]),
+    ("NCSA", ["ncsa-grant"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("Unlicense", ["unlicense-grant"]),
+    ("Apache-2.0", ["apache-2-title"]),
+    ("GPL-2.0", ["gpl-2-title"]),
+    ("GPL-3.0", ["gpl-3-title"]),
+    ("LGPL-2.1", ["lgpl-2.1-title"]),
+    ("LGPL-3.0", ["lgpl-3-title"]),
+    ("AGPL-3.0", ["agpl-3-title"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("EPL-1.0", ["epl-1-title"]),
+    ("EPL-2.0", ["epl-2-title"]),
+    ("WTFPL", ["wtfpl-title"]),
+    ("Artistic-2.0", ["artistic-2-title"]),
+    ("EUPL-1.2", ["eupl-title"]),
+    ("OFL-1.1", ["ofl-title"]),
+    ("CDDL-1.0", ["cddl-title"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("CC-BY-4.0", ["cc-by-4-title"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4-title"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-4-title"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4-title"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4-title"]),
 ]
 
+#: A notice is a rule of its own.
+RULES = [(spdx, [notice]) for spdx, notice, _ in NOTICES] + TEXT_RULES
+
 #: Where a sentence ends.
 STOPS = r"(?<=[.:;!?])\s+"
 #: A line break and the lines without letters or digits after it.
@@ -96,7 +230,7 @@ def normalised(sentence: Column) -> Column:
 
 def _openings(sentences: dict[str, list[str]]) -> str:
     """A line break before the first words of a known sentence, whatever marks a comment there."""
-    firsts = {r"\s+".join(re.escape(w) for w in text.split()[:3]) for texts in sentences.values() for text in texts}
+    firsts = {r"\s+".join(re.escape(w) for w in re.split(STOPS, text)[0].split()[:3]) for texts in sentences.values() for text in texts}
     return rf"\n(?=[^\p{{L}}\p{{N}}\n]*+(?:{'|'.join(sorted(firsts))}))"
 
 
