@@ -9,7 +9,7 @@ import pytest
 
 from tillroll.operators import reports
 from tillroll.plans.silver import build_silver
-from tillroll.sources.feeds import landed_near
+from tillroll.sources.feeds import landed_in, landed_near, landing_spans
 from tillroll.streaming import silver_stream as ss
 
 
@@ -64,11 +64,15 @@ def test_restart_and_late_file_give_batch_rows(spark):
 def test_gold_follows_restart_and_late_file(spark, table, report):
     root = f"{ss.checkpoint_root(spark)}/test-gold-{uuid.uuid4().hex[:8]}"
     feeds = _feeds(spark, root)
+    readers = []
     for landed in ([0, 2], [3, 1]):
         _land(spark, root, landed)
-        ss.run_gold_stream(spark, feeds, table, f"{root}/gold", f"{root}/checkpoint").awaitTermination()
+        ss.run_gold_stream(spark, feeds, table, "stream_test", f"{root}/parts", f"{root}/checkpoint").awaitTermination()
         expected = report(_expected(spark, root, feeds))
-        assert _sorted(spark.read.parquet(f"{root}/gold/table").select(expected.columns)) == _sorted(expected)
+        readers.append((spark.table(f"stream_test.{table}").select(expected.columns), _sorted(expected)))
+        # A reader that began before the second run still sees the first version.
+        assert all(_sorted(reader) == rows for reader, rows in readers)
+    assert readers[0][1] != readers[1][1]
 
 
 def test_stop_during_a_run_then_restart(spark):
@@ -91,3 +95,14 @@ def test_only_the_wanted_days_are_read(spark, small_dir):
     day = dt.datetime(2024, 1, 5, 1, 0)
     plan = landed_near(raw, day, day)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(loaded_at" in plan
+
+
+def test_days_far_apart_are_read_without_those_between(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/txn_feed_a.parquet")
+    days = [dt.datetime(2024, 9, 2), dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 6)]
+    spans = landing_spans(days, 1)
+    assert spans == [(dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 7)), (dt.datetime(2024, 9, 2), dt.datetime(2024, 9, 3))]
+    found = landed_in(raw, spans)
+    months = {r[0].month for r in found.select("loaded_at").distinct().collect()}
+    assert months == {1, 9}
+    assert "Or(And(GreaterThanOrEqual(loaded_at" in found._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,6 @@ shuffle of fact rows (the exact de-duplication) and a broadcast product join.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -31,7 +30,7 @@ from tillroll.operators.dates import resolve_date, with_date_parts
 from tillroll.operators.pricing import backfill, enrich, fits_broadcast, keep_nonnegative, standard_prices, with_revenue
 from tillroll.operators.privacy import mask_pii
 from tillroll.operators.quality import rejection_reason
-from tillroll.sources.feeds import conform_feed, conform_products, landed_near
+from tillroll.sources.feeds import conform_feed, conform_products, landed_in, landing_spans
 
 
 @dataclass(frozen=True)
@@ -159,7 +158,8 @@ def silver_of_drops(
     if len(times) < len(drops):
         chosen = chosen | F.col("loaded_at").isNull()
     elif times:
-        feeds = {name: landed_near(raw, min(times), max(times) + dt.timedelta(days=PERIOD_DAYS.get(period, 0))) for name, raw in feeds.items()}
+        spans = landing_spans(times, PERIOD_DAYS.get(period, 0))
+        feeds = {name: landed_in(raw, spans) for name, raw in feeds.items()}
     return silver_stages(feeds, products, config, row_filter=chosen).silver
 
 

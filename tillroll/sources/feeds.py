@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +51,24 @@ def conform_feed(raw: DataFrame) -> DataFrame:
 
 
 def landed_near(raw: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
-    """Rows of a raw feed that landed between ``first`` and ``last``, give or take a day.
+    """Rows of a raw feed that landed between ``first`` and ``last``, give or take a day."""
+    return landed_in(raw, [(first, last)])
+
+
+def landing_spans(starts: Iterable[dt.datetime], days: int) -> list[tuple[dt.datetime, dt.datetime]]:
+    """First and last times that cover ``days`` days from each start, as few as possible; neighbours within two days are one."""
+    spans: list[tuple[dt.datetime, dt.datetime]] = []
+    for start in sorted(starts):
+        end = start + dt.timedelta(days=days)
+        if spans and start <= spans[-1][1] + dt.timedelta(days=2):
+            spans[-1] = (spans[-1][0], end)
+        else:
+            spans.append((start, end))
+    return spans
+
+
+def landed_in(raw: DataFrame, spans: Sequence[tuple[dt.datetime, dt.datetime]]) -> DataFrame:
+    """Rows of a raw feed that landed in one of the ``spans``, give or take a day.
 
     The times are compared in the column's own type, so the filter reaches the
     files; the day of slack covers changes of the clock. A feed that holds
@@ -60,7 +79,8 @@ def landed_near(raw: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFr
     if not isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
         return named
     slack = dt.timedelta(days=1)
-    return named.where(F.col("loaded_at").between(F.lit(first - slack).cast(kind), F.lit(last + slack).cast(kind)))
+    inside = [F.col("loaded_at").between(F.lit(first - slack).cast(kind), F.lit(last + slack).cast(kind)) for first, last in spans]
+    return named.where(reduce(or_, inside))
 
 
 def conform_products(raw: DataFrame) -> DataFrame:

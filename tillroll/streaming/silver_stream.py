@@ -26,6 +26,7 @@ from tillroll.config import DEFAULT_CONFIG, MONEY_TYPE, SILVER_COLUMNS, Cleaning
 from tillroll.functions.money import exact_ratio
 from tillroll.plans.silver import silver_of_drops
 from tillroll.sources.feeds import conform_feed
+from tillroll.sources.tables import write_table
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -133,19 +134,24 @@ GOLD_STREAMS = {
 }
 
 
-def run_gold_stream(spark: SparkSession, feeds: LandingFeeds, table: str, target_path: str, checkpoint: str, available_now: bool = True):
-    """Keep one of ``GOLD_STREAMS`` current below ``target_path``; returns the started query.
+def run_gold_stream(spark: SparkSession, feeds: LandingFeeds, table: str, database: str, parts_path: str, checkpoint: str, available_now: bool = True):
+    """Keep one of ``GOLD_STREAMS`` current as the table ``database.table``; returns the started query.
 
-    ``target_path/table`` holds the whole current table and
-    ``target_path/parts`` the sums of each period that it is made of.
+    Each micro-batch writes the whole small table to a new folder and then
+    switches the catalog to it, so a reader never meets missing files and a
+    stop leaves the earlier version. Other long-running sessions see the new one
+    after ``REFRESH TABLE``. ``parts_path`` holds the sums of each period that
+    the table is made of.
     """
     keys, finish = GOLD_STREAMS[table]
 
     def update(silver: DataFrame) -> None:
         sums = silver.groupBy("landed", *keys).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
-        _replace_periods(sums, f"{target_path}/parts")
-        parts = silver.sparkSession.read.schema(sums.schema).parquet(f"{target_path}/parts")
+        _replace_periods(sums, parts_path)
+        parts = silver.sparkSession.read.schema(sums.schema).parquet(parts_path)
         total = parts.groupBy(*keys).agg(F.sum("revenue").cast(MONEY_TYPE).alias("revenue"), F.sum("rows").alias("rows"))
-        finish(total).write.mode("overwrite").parquet(f"{target_path}/table")
+        write_table(finish(total), table, database)
+        # Micro-batches run in a session of their own; the caller's would go on reading the version it knows.
+        spark.catalog.refreshTable(f"{database}.{table}")
 
     return _start(spark, feeds, checkpoint, available_now, update)
