@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.decontaminate import find_leaks, remove_leaks
 from tillroll.llm.license_scan import NOTICES, RULES, SENTENCES, scan_licenses
 from tillroll.llm.quality import score_quality, train_quality
-from tillroll.llm.repeated_passages import remove_repeated_passages
+from tillroll.llm.repeated_passages import remove_repeated_passages, string_ranks
 from tillroll.llm.similar_documents import keep_one_of_each, link_similar, share_front
 from tillroll.llm.token_count import count_tokens
 
@@ -119,6 +119,16 @@ def test_repeated_passages_equal_brute_force(documents):
     assert remove_repeated_passages(documents([])).count() == 0
 
 
+def test_strings_rank_alphabetically():
+    rng = random.Random(8)
+    data = bytes(rng.choice(b"ab\xff") for _ in range(300)) + b"ab" * 200
+    for length in (8, 33, 100):
+        strings = [data[i : i + length] for i in range(len(data) - length + 1)]
+        place = {string: rank for rank, string in enumerate(sorted(set(strings)))}
+        assert string_ranks(np.frombuffer(data, np.uint8), length).tolist() == [place[string] for string in strings]
+    assert len(string_ranks(np.zeros(5, np.uint8), 8)) == 0
+
+
 def test_reparameterised_items_are_found(documents, spark):
     item = "A train leaves Boston with 40 passengers and arrives after 7 hours with 40 bags on board at noon"
     other = "A train leaves Denver with 95 passengers and arrives after 3 hours with 95 bags on board at noon"

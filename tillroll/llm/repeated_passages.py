@@ -4,11 +4,12 @@ A rolling hash picks triggers: in every string of the given length the 32 bytes
 with the smallest hash. Strings with the same trigger position form a phrase,
 so a text becomes a sequence of phrases, and repeated text repeats phrases.
 
-First the phrases are sorted: all but the first occurrence of a phrase repeat
-as a whole. What is left are different phrases with one trigger, such as the
-two ends of a quoted passage. Only for them the suffixes inside the phrases are
-sorted too, by the string that each begins with, and among equal ones by their
-place in the corpus.
+A phrase holds each of its strings whole, so the parse needs to be sorted one
+phrase deep only: all but the first occurrence of a phrase repeat as a whole.
+The first occurrences make up the dictionary. Different phrases of it can share
+strings if they have one trigger, such as the two ends of a quoted passage. For
+these a suffix array of the dictionary, in which equal strings stand in the
+order of the corpus, tells which strings occur earlier.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from tillroll.llm.byte_text import span_hashes, text_blocks
 from tillroll.llm.scratch import saved, with_outputs
 
 TRIGGER_BYTES = 32
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Text that one task sorts at once.
 GROUP_BYTES = 32 << 20
+#: Strings of the dictionary that one task sorts at once.
+GROUP_STRINGS = 500_000
 _OF = "doc_id long, text_hash long, start long, strings long"
 
 
@@ -63,6 +66,24 @@ def phrases(data: np.ndarray, offsets: np.ndarray, length: int):
     return text[first], begin - offsets[text[first]], count, grams[trigger[first]], whole
 
 
+def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Alphabetical rank of the ``length`` bytes (8 or more) from each place in ``data``; equal strings rank equally.
+
+    Ranks of short strings are paired to ranks of strings up to twice as long.
+    """
+    if len(data) < length:
+        return np.empty(0, np.uint64)
+    ranks, width = data.astype(np.uint64), 1
+    while width < 4:
+        ranks = ranks[:-width] << np.uint64(8 * width) | ranks[width:]
+        width *= 2
+    while width < length:
+        step = min(width, length - width)
+        ranks = np.unique(ranks[:-step] << np.uint64(32) | ranks[step:], return_inverse=True)[1].astype(np.uint64)
+        width += step
+    return ranks
+
+
 def _later(keys: tuple, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort rows by ``keys`` and place. Gives the order, where new keys begin, and which rows have an earlier equal."""
     order = np.lexsort((start, doc, *keys))
@@ -81,61 +102,67 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for first, data, offsets in text_blocks(batch["text"], BLOCK_BYTES):
                 text, start, count, trigger, whole = phrases(data, offsets, length)
-                group = (trigger % np.uint64(groups)).astype(np.int32)
-                order = np.argsort(group, kind="stable")
-                cuts = np.searchsorted(group[order], np.arange(groups + 1))
                 own = batch.slice(first, len(offsets) - 1)
                 ids, hashes = own["doc_id"].fill_null(-(2**63)).to_numpy(), own["text_hash"].to_numpy()
+                # A phrase that stands earlier in the block is settled. It need not meet the others, so a common one fills no group.
+                by_phrase, _, later = _later((whole, trigger), ids[text], start)
+                settled = np.zeros(len(text), bool)
+                settled[by_phrase] = later
+                group = np.where(settled, hashes[0] % groups, (trigger % np.uint64(groups)).astype(np.int64))
+                order = np.argsort(group, kind="stable")
+                cuts = np.searchsorted(group[order], np.arange(groups + 1))
                 rows = []
                 for g in np.flatnonzero(np.diff(cuts)).tolist():
                     at = order[cuts[g] : cuts[g + 1]]
                     used, place = np.unique(text[at], return_inverse=True)
-                    parts = (trigger[at], whole[at], start[at].astype(np.uint32), count[at].astype(np.uint32), place.astype(np.uint32), ids[used], hashes[used])
+                    parts = (trigger[at], whole[at], start[at].astype(np.uint32), count[at].astype(np.uint32), place.astype(np.uint32), settled[at], ids[used], hashes[used])
                     rows.append((g, [p.tobytes() for p in parts]))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.binary()))], ["group", "parts"])
 
     def sort_phrases(table: pa.Table) -> pa.Table:
-        columns = [[] for _ in range(6)]
+        columns = [[] for _ in range(7)]
         for parts in table["parts"].to_pylist():
-            trigger, whole, start, count, place, ids, hashes = (np.frombuffer(p, k) for p, k in zip(parts, (np.uint64,) * 2 + (np.uint32,) * 3 + (np.int64,) * 2, strict=True))
-            for column, values in zip(columns, (trigger, whole, start, count, ids[place], hashes[place]), strict=True):
+            trigger, whole, start, count, place, known, ids, hashes = (np.frombuffer(p, k) for p, k in zip(parts, (np.uint64,) * 2 + (np.uint32,) * 3 + (bool,) + (np.int64,) * 2, strict=True))
+            for column, values in zip(columns, (trigger, whole, start, count, known, ids[place], hashes[place]), strict=True):
                 column.append(values)
-        trigger, whole, start, count, doc, text = map(np.concatenate, columns)
-        order, new, later = _later((whole, trigger), doc, start)
-        by_trigger = trigger[order]
-        border = np.flatnonzero(np.concatenate([[True], by_trigger[1:] != by_trigger[:-1]]))
-        kinds = np.repeat(np.add.reduceat(new.astype(np.int64), border), np.diff(np.append(border, len(order))))
+        trigger, whole, start, count, known, doc, text = map(np.concatenate, columns)
+        known, rest = np.flatnonzero(known), np.flatnonzero(~known)
+        order, new, later = _later((whole[rest], trigger[rest]), doc[rest], start[rest])
+        order = rest[order]
+        border = np.ones(len(order), bool)
+        border[1:] = trigger[order][1:] != trigger[order][:-1]
+        of_trigger = np.cumsum(border) - 1
+        kinds = np.bincount(of_trigger, new)[of_trigger]
         shown = later | (kinds > 1)
-        at = order[shown]
+        at = np.concatenate([known, order[shown]])
         return pa.table({
             "doc_id": doc[at], "text_hash": text[at], "start": start[at].astype(np.int64), "strings": count[at].astype(np.int64),
-            "trigger": trigger[at].view(np.int64), "settled": later[shown],
+            "trigger": trigger[at].view(np.int64), "settled": np.concatenate([np.ones(len(known), bool), later[shown]]),
         })
 
     dealt = texts.mapInArrow(deal, "group int, parts array<binary>")
     found = saved(dealt.groupBy("group").applyInArrow(sort_phrases, _OF + ", trigger long, settled boolean"), "repeated-phrases")
     settled, open_phrases = found.where("settled"), found.where("not settled")
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                data = np.frombuffer(batch["text"][row].as_py().encode(), np.uint8)
-                asked = batch["asked"][row].as_py()
-                start = np.concatenate([np.arange(a["start"], a["start"] + a["strings"]) for a in asked])
-                hashes = span_hashes(data, start, start + length)
-                cuts = np.cumsum([a["strings"] for a in asked])[:-1]
+                data, asked = batch["text"][row].as_py().encode(), batch["asked"][row].as_py()
                 yield pa.RecordBatch.from_pydict({
                     "trigger": [a["trigger"] for a in asked], "doc_id": [batch["of_doc"][row].as_py()] * len(asked), "text_hash": [batch["of_text"][row].as_py()] * len(asked),
-                    "start": [a["start"] for a in asked], "hashes": [h.tobytes() for h in np.split(hashes, cuts)],
+                    "start": [a["start"] for a in asked], "phrase": [data[a["start"] : a["start"] + a["strings"] + length - 1] for a in asked],
                 })
 
     def sort_suffixes(table: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]
-        row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-        step = np.concatenate([np.arange(len(h)) for h in hashes])
-        doc, text, trigger, begin = (table[c].to_numpy()[row] for c in ("doc_id", "text_hash", "trigger", "start"))
-        order, _, later = _later((np.concatenate(hashes), trigger), doc, begin + step)
+        texts_of = table["phrase"].to_pylist()
+        sizes = np.array([len(p) for p in texts_of])
+        strings = sizes - length + 1
+        row = np.repeat(np.arange(len(sizes)), strings)
+        step = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+        ranks = string_ranks(np.frombuffer(b"".join(texts_of), np.uint8), length)[(np.cumsum(sizes) - sizes)[row] + step]
+        doc, text, begin = (table[c].to_numpy()[row] for c in ("doc_id", "text_hash", "start"))
+        order, _, later = _later((ranks,), doc, begin + step)
         repeated = np.zeros(len(order), bool)
         repeated[order] = later
         at = np.flatnonzero(repeated)
@@ -144,10 +171,10 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
         return pa.table({"doc_id": doc[first], "text_hash": text[first], "start": (begin + step)[first].astype(np.int64), "strings": np.diff(np.append(0, ends)).astype(np.int64)})
 
     asked = open_phrases.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text")).agg(F.collect_set(F.struct("start", "strings", "trigger")).alias("asked"))
-    hashed = _with_text(texts, asked).select("of_doc", "of_text", "text", "asked").mapInArrow(suffixes, "trigger long, doc_id long, text_hash long, start long, hashes binary")
+    entries = _with_text(texts, asked).select("of_doc", "of_text", "text", "asked").mapInArrow(dictionary, "trigger long, doc_id long, text_hash long, start long, phrase binary")
     strings = open_phrases.select(F.coalesce(F.sum("strings"), F.lit(0))).first()[0]
-    hashed = hashed.withColumn("group", F.pmod("trigger", F.lit(strings // 1_000_000 + 1)))
-    return settled.select("doc_id", "text_hash", "start", "strings").union(hashed.groupBy("group").applyInArrow(sort_suffixes, _OF))
+    entries = entries.withColumn("group", F.pmod("trigger", F.lit(strings // GROUP_STRINGS + 1)))
+    return settled.select("doc_id", "text_hash", "start", "strings").union(entries.groupBy("group").applyInArrow(sort_suffixes, _OF))
 
 
 def _with_text(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
