@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.checkpoints import settled
 from tillroll.config import CANONICAL_CATEGORIES, UNKNOWN
 from tillroll.operators.pricing import fits_broadcast
 
@@ -104,7 +105,8 @@ def impute_category(
     broadcast_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Predicted category for each line whose category is ``missing`` and whose name is known."""
-    keyed = silver.withColumn("_key", name_key(F.col(name)))
+    # Training reads the lines several times; silver itself is built once.
+    keyed = settled(silver.select("transaction_id", name, category, name_key(F.col(name)).alias("_key")))
     labelled = keyed.where(F.col(category).isin(list(labels)) & F.col("_key").isNotNull()).select("_key", category)
     targets = keyed.where((F.col(category) == missing) & F.col(name).isNotNull())
     names = targets.select("_key").distinct()
