@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.source_mix import mix_sources, mixed_blocks, mixed_documents, permuted, source_targets
+from tillroll.llm.source_mix import mix_sources, mixed_blocks, mixed_documents, permuted, source_targets, words_taken
 
 
 def test_targets_stop_at_twice_the_source_and_reshare(spark):
@@ -74,3 +74,12 @@ def test_mix_of_a_folder_has_a_row_for_each_document(spark, small_dir):
     docs = {r.doc_id: len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     rows = got.collect()
     assert {r.doc_id: r["size"] for r in rows} == docs and len(rows) == len(docs) and all(r.taken <= 2 * r["size"] for r in rows)
+
+
+def test_drawn_blocks_are_joined_without_a_broadcast(documents):
+    docs = documents([(i, "word " * 500, f"s{i % 3}") for i in range(60)])
+    for mix in (words_taken(docs),):
+        mix.collect()
+        plan = mix._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"SortMergeJoin\S* \[source_no#\d+, block#", plan)
+        assert not re.search(r"BroadcastHashJoin \[source_no#\d+, block#", plan)

@@ -70,6 +70,9 @@ def draw_blocks(sources: DataFrame, seed: int) -> DataFrame:
     ``sources`` has ``source_no``, ``blocks`` and ``draws``. Where chance gives
     a source more slots than its draws, the last ones stay unused; where it
     gives fewer, the missing draws form one more shard.
+
+    The slots are made from few rows, so the optimizer takes the result for
+    small; joins to it ask for a sort-merge join, or the driver would collect it.
     """
     spark = sources.sparkSession
     total = sources.select(F.coalesce(F.sum("draws"), F.lit(0))).first()[0]
@@ -177,7 +180,7 @@ def words_taken(
     """What ``mix_sources`` adds, keyed by ``doc_id``, ``text_hash`` and ``copy``, without moving any text."""
     sized, sources, pieces = _laid_out(docs, weights, share, max_repeats, block_words)
     drawn = draw_blocks(sources.select("source_no", "blocks", "draws"), seed).groupBy("source_no", "block").agg(F.count("*").alias("times"))
-    taken = pieces.join(drawn, ["source_no", "block"]).groupBy(*_ROW).agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
+    taken = pieces.join(drawn.hint("merge"), ["source_no", "block"]).groupBy(*_ROW).agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     found = sized.alias("d").join(taken.alias("t"), _same_row("d", "t"), "left").select("d.*", F.coalesce("taken", F.lit(0)).alias("taken"))
     by_source = sources.select(F.col("source").alias("of"), "source_size", "target")
     return found.join(by_source, found.source.eqNullSafe(by_source.of), "left").drop("of", "source")
