@@ -78,7 +78,7 @@ def test_mix_of_a_folder_has_a_row_for_each_document(spark, small_dir):
 
 def test_drawn_blocks_are_joined_without_a_broadcast(documents):
     docs = documents([(i, "word " * 500, f"s{i % 3}") for i in range(60)])
-    for mix in (words_taken(docs),):
+    for mix in (words_taken(docs), mixed_blocks(docs)):
         mix.collect()
         plan = mix._jdf.queryExecution().executedPlan().toString()
         assert re.search(r"SortMergeJoin\S* \[source_no#\d+, block#", plan)

@@ -122,12 +122,12 @@ def mixed_blocks(
     # Plain columns without NULL let both sides keep the partitioning that they have.
     key = ["no_id", "id", "text_hash"]
     plain = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("id")]
-    slots = pieces.drop("words").join(drawn, ["source_no", "block"]).select(*plain, "text_hash", "copy", "start", "source_no", "shard", "turn", "block").repartition(*key)
+    slots = pieces.drop("words").join(drawn.hint("merge"), ["source_no", "block"]).select(*plain, "text_hash", "copy", "start", "source_no", "shard", "turn", "block").repartition(*key)
     slots = slots.groupBy(*key, "copy").agg(F.first("start").alias("start"), F.first("source_no").alias("source_no"), F.collect_list(F.struct("shard", "turn", "block")).alias("slots"))
     texts = docs.select(*plain, F.xxhash64("text", "source").alias("text_hash"), "source", "text").repartition(*key).dropDuplicates(key)
     # The pieces are generated once, or the text would be cut anew for each slot.
     cut = F.explode(F.array(_cut(F.col("text"), block_words - F.col("start") % block_words, block_words)))
-    texts = texts.join(slots, key).select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"), "source", "source_no", "start", "slots", cut.alias("pieces"))
+    texts = texts.join(slots.hint("merge"), key).select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"), "source", "source_no", "start", "slots", cut.alias("pieces"))
     first = F.floor(F.col("start") / block_words)
     filled = F.transform("slots", lambda s: F.struct(s["shard"].alias("shard"), s["turn"].alias("turn"), F.get("pieces", (s["block"] - first).cast("int")).alias("text")))
     filled = texts.select("doc_id", "source", "source_no", "start", F.explode(filled).alias("s")).select("s.shard", "source", "source_no", "s.turn", "start", "doc_id", "s.text")
