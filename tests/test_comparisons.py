@@ -103,3 +103,11 @@ def test_a_drop_in_another_unit_is_flagged(spark):
     rows = watch_drops(spark, feed(range(4, 10)), database).orderBy("loaded_at").collect()
     assert [r.loaded_at.day for r in rows] == list(range(1, 11)) and [r.loaded_at.day for r in rows if r.is_shifted] == [8]
     assert all((r.row_count, r.missing_price_rows) == (61, 1) for r in rows) and rows[0].usual_ratio is None and 0.9 < rows[9].usual_ratio < 1.1
+
+
+def feeds_read(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [transaction_id")
+
+
+def test_monthly_changes_read_each_feed_once(spark, small_dir):
+    assert feeds_read(jobs.revenue_mom_pct_job(spark, small_dir)) == 2

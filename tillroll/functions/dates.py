@@ -41,8 +41,9 @@ def parse_date(c: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
 def _calendar_field(c: Column, name: str) -> Column:
     # The value of the first field with exactly this name: the word boundary keeps
-    # WEEK_OF_YEAR= from matching YEAR= and DAY_OF_MONTH= from matching MONTH=.
-    raw = F.regexp_extract(c, r"\b" + name + r"=([^,\]]*)", 1)
+    # WEEK_OF_YEAR= from matching YEAR= and DAY_OF_MONTH= from matching MONTH=. It is
+    # checked after the name, since a pattern that starts with plain text is found much faster.
+    raw = F.regexp_extract(c, rf"{name}=(?<=\b{name}=)([^,\]]*)", 1)
     return raw.try_cast("int")
 
 

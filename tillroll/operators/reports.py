@@ -225,14 +225,16 @@ def customer_sketches(silver: DataFrame, keys: Sequence[str] = ("city",), lg_con
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Percentage change of revenue against the previous calendar month, for dated months.
 
-    The previous month is found by an equi-join on a month index, so a gap month
-    yields NULL instead of a comparison with an older month.
+    The previous month is found by its index, so a gap month yields NULL instead
+    of a comparison with an older month. A window over the months does this, so
+    the sales behind them are read once.
     """
     dated = monthly.where(F.col("year").isNotNull()).select(
         "year", "month_num", "monthly_revenue", (F.col("year") * 12 + F.col("month_num") - 1).alias("_idx")
     )
-    prev = dated.select((F.col("_idx") + 1).alias("_idx"), F.col("monthly_revenue").alias("prev_month_revenue"))
-    out = dated.join(prev, "_idx", "left")
+    month_before = Window.orderBy("_idx").rangeBetween(-1, -1)
+    found = F.when(F.col("_idx").isNotNull(), F.collect_list(F.struct("monthly_revenue")).over(month_before))
+    out = dated.withColumn("_prev", found).select("*", F.explode_outer("_prev").alias("_row")).withColumn("prev_month_revenue", F.col("_row.monthly_revenue"))
     return out.select(
         "year",
         "month_num",
