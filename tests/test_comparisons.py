@@ -111,3 +111,7 @@ def feeds_read(df) -> int:
 
 def test_monthly_changes_read_each_feed_once(spark, small_dir):
     assert feeds_read(jobs.revenue_mom_pct_job(spark, small_dir)) == 2
+
+
+def test_last_sale_prices_are_looked_up_without_reading_the_feeds_again(spark, small_dir):
+    assert feeds_read(jobs.silver_last_sale_price_job(spark, small_dir)) == 2

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.checkpoints import settled
 from tillroll.config import DEFAULT_CONFIG, FEED_SCHEMA, MASKED_NONE, NOT_PROVIDED, SILVER_COLUMNS, UNKNOWN, CleaningConfig
 from tillroll.operators.asof import last_before
 from tillroll.operators.cleaning import (
@@ -68,8 +69,10 @@ def silver_last_sale_price(feeds: Mapping[str, DataFrame], products: DataFrame,
     """
     s = silver_stages(feeds, products, config)
     key, day, price = config.key_column, config.date_column, config.price_column
-    known = s.masked.where(F.col(price) > 0).groupBy(key, day).agg(F.min(price).alias(price))
-    last = last_before(s.masked.where(F.col(price).isNull()), known, key, day, price).withColumnsRenamed({key: "_key", day: "_day", price: "_last_sale"})
+    # One row for each product and day, kept because it is read several times.
+    days = settled(s.masked.groupBy(key, day).agg(F.min(F.when(F.col(price) > 0, F.col(price))).alias(price), F.max(F.col(price).isNull()).alias("_asks")))
+    known = days.where(F.col(price).isNotNull()).drop("_asks")
+    last = last_before(days.where("_asks"), known, key, day, price).withColumnsRenamed({key: "_key", day: "_day", price: "_last_sale"})
     if fits_broadcast(last, config.broadcast_max_rows):
         last = F.broadcast(last)
     # Rows with a price look nothing up.
