@@ -115,3 +115,14 @@ def test_monthly_changes_read_each_feed_once(spark, small_dir):
 
 def test_last_sale_prices_are_looked_up_without_reading_the_feeds_again(spark, small_dir):
     assert feeds_read(jobs.silver_last_sale_price_job(spark, small_dir)) == 2
+
+
+def test_latest_copies_of_sales_are_found_before_contacts_are_masked(spark, small_dir):
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "500")
+    try:
+        plan = jobs.resolve_rekeyed_sales_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    chosen = [line for line in plan.splitlines() if "max_by(" in line]
+    assert chosen and not any("email_masked" in line for line in chosen)

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_CONFIG
 from tillroll.functions.dates import parse_calendar_dump, parse_date
 from tillroll.operators import quality, reports
-from tillroll.operators.cleaning import latest_by_key
 from tillroll.operators.customers import customer_cohorts, customer_master, products_bought_together
 from tillroll.operators.pricing import backfill, enrich, keep_nonnegative, with_revenue, with_standard_products
 from tillroll.operators.spelling import city_spelling_groups
-from tillroll.plans.silver import SilverStages, classified_rows, price_flagged_rows, silver_last_sale_price, silver_stages, silver_with_contacts
+from tillroll.plans.silver import SilverStages, classified_rows, latest_sales, price_flagged_rows, silver_last_sale_price, silver_stages, silver_with_contacts
 from tillroll.sources.feeds import conform_feeds, conform_products, load_sources
 
 # Column orders of the intermediate stages, as each is published.
@@ -155,7 +154,8 @@ def revenue_amount_discount_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_rekeyed_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Silver with one row per sale, the copy that landed last."""
-    return latest_by_key(silver(spark, folder))
+    src = load_sources(spark, folder)
+    return latest_sales(src.feeds, src.products, DEFAULT_CONFIG)
 
 
 def _date_texts(spark: SparkSession, folder: str) -> DataFrame:

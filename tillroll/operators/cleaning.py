@@ -147,7 +147,8 @@ def map_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFr
     return df.withColumn(column, expr.otherwise(c))
 
 
-def latest_by_key(df: DataFrame, key: str = "transaction_id", order: str = "loaded_at") -> DataFrame:
-    """One whole row for each ``key``: the one with the latest ``order``, and of several the one with the largest hash."""
+def latest_by_key(df: DataFrame, key: str = "transaction_id", order: str = "loaded_at", tie: Column | None = None) -> DataFrame:
+    """One whole row for each ``key``: the one with the latest ``order``, and of several the one with the largest ``tie``, by default a hash of the row."""
     row = F.struct(*df.columns)
-    return df.groupBy(F.col(key).alias("of_key")).agg(F.max_by(row, F.struct(order, F.xxhash64(*df.columns))).alias("row")).select("row.*")
+    tie = F.xxhash64(*df.columns) if tie is None else tie
+    return df.groupBy(F.col(key).alias("of_key")).agg(F.max_by(row, F.struct(F.col(order), tie)).alias("row")).select("row.*")

@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 
 from tillroll.checkpoints import settled
 from tillroll.config import DEFAULT_CONFIG, FEED_SCHEMA, MASKED_NONE, NOT_PROVIDED, SILVER_COLUMNS, UNKNOWN, CleaningConfig
+from tillroll.functions.privacy import mask_contact
 from tillroll.operators.asof import last_before
 from tillroll.operators.cleaning import (
     conform_schema,
     drop_exact_duplicates,
     fill_missing,
     keep_positive,
+    latest_by_key,
     map_values,
     normalize_column_names,
     standardize_text,
@@ -60,6 +62,19 @@ def silver_with_contacts(feeds: Mapping[str, DataFrame], products: DataFrame, co
     return silver_stages(feeds, products, replace(config, pii_columns=())).silver
 
 
+def latest_sales(feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Silver with one row per transaction id, the copy that landed last.
+
+    Contacts are masked after the copies have been brought together, because
+    their digests are several times longer and don't compress.
+    """
+    rows = silver_with_contacts(feeds, products, config)
+    digests = {masked: mask_contact(F.col(raw), MASKED_NONE) for raw, masked in config.pii_columns if raw in rows.columns}
+    published = order_silver(mask_pii(rows, config.pii_columns, MASKED_NONE)).columns
+    latest = latest_by_key(rows, tie=F.xxhash64(*[digests.get(c, F.col(c)) for c in published]))
+    return order_silver(mask_pii(latest, config.pii_columns, MASKED_NONE))
+
+
 def silver_last_sale_price(feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Silver whose missing prices come from the product's last sale before that day, else from the product table.
 
