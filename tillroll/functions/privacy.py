@@ -22,6 +22,16 @@ def mask_contact(c: Column, sentinel: str = MASKED_NONE) -> Column:
     return F.when(missing, F.lit(sentinel)).otherwise(F.sha2(normalised, 256))
 
 
+def digest_bytes(c: Column) -> Column:
+    """A digest as 32 bytes instead of 64 letters, for moving many of them; other texts as their own bytes."""
+    return F.coalesce(F.unhex(F.when(F.length(c) == 64, c)), c.cast("binary"))
+
+
+def digest_text(c: Column) -> Column:
+    """The text that :func:`digest_bytes` was made from."""
+    return F.when(F.length(c) == 32, F.lower(F.hex(c))).otherwise(c.cast("string"))
+
+
 #: A phone number that a spreadsheet turned into a float, such as 9.87654321E9.
 FLOAT_PHONE = r"^([0-9])(?:\.([0-9]{0,9}))?[eE]9$"
 

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tillroll.config import MONEY_TYPE, UNKNOWN
 from tillroll.functions.money import exact_ratio, money_sum, percent_change
+from tillroll.functions.privacy import digest_bytes
 
 
 def _revenue(df: DataFrame, keys: Sequence[str], *extra: Column, revenue_name: str = "total_revenue",
              with_avg: bool = False, with_customers: bool = False) -> DataFrame:
     aggs = [money_sum(F.col("revenue")).alias(revenue_name), F.count(F.lit(1)).alias("transaction_count")]
     if with_customers:
-        aggs.append(F.count_distinct(F.col("email_masked")).alias("unique_customers"))
+        aggs.append(F.count_distinct(digest_bytes(F.col("email_masked"))).alias("unique_customers"))
     aggs.extend(extra)
     out = df.groupBy(*keys).agg(*aggs)
     if with_avg:
