@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session names a shared folder for checkpoints."""
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Use the session's ``spark.checkpoint.dir`` for reliable checkpoints."""
     sc = spark.sparkContext

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.checkpoints import has_checkpoint_dir, settled
 from tillroll.functions.numbers import parse_number_text, parse_whole_number
 from tillroll.functions.text import title_case
 
@@ -101,6 +102,26 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def drop_scattered_duplicates(df: DataFrame, max_repeated: int = 10_000_000) -> DataFrame:
+    """The rows of :func:`drop_exact_duplicates`, for large tables in which few rows have copies.
+
+    Rows are first counted by a hash, the only thing that all of them send
+    across the network. A row whose hash occurs once has no copy and stays in
+    its task; the others are compared in full. With more than ``max_repeated``
+    repeated hashes, or without a shared ``spark.checkpoint.dir`` to keep them
+    in, all rows are compared in full.
+    """
+    if not has_checkpoint_dir(df.sparkSession):
+        return drop_exact_duplicates(df)
+    own = F.xxhash64(*df.columns)
+    repeated = settled(df.select(own.alias("_hash")).groupBy("_hash").agg(F.count("*").alias("_rows")).where("_rows > 1").select("_hash"))
+    if repeated.count() > max_repeated:
+        return drop_exact_duplicates(df)
+    hashed, repeated = df.withColumn("_hash", own), F.broadcast(repeated)
+    single = hashed.join(repeated, "_hash", "left_anti").select(df.columns)
+    return single.union(drop_exact_duplicates(hashed.join(repeated, "_hash", "left_semi").select(df.columns)))
+
+
 def _string_columns(df: DataFrame) -> set[str]:
     return {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
 

@@ -7,7 +7,7 @@ shuffle of fact rows (the exact de-duplication) and a broadcast product join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from tillroll.operators.asof import last_before
 from tillroll.operators.cleaning import (
     conform_schema,
     drop_exact_duplicates,
+    drop_scattered_duplicates,
     fill_missing,
     keep_positive,
     latest_by_key,
@@ -59,7 +60,7 @@ class SilverStages:
 
 def silver_with_contacts(feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Silver rows with their raw contact columns instead of the digests. For use inside a job, never to be published."""
-    return silver_stages(feeds, products, replace(config, pii_columns=())).silver
+    return silver_stages(feeds, products, replace(config, pii_columns=()), deduplicate=drop_scattered_duplicates).silver
 
 
 def latest_sales(feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -141,16 +142,18 @@ def silver_stages(
     products: DataFrame,
     config: CleaningConfig = DEFAULT_CONFIG,
     row_filter: Column | None = None,
+    deduplicate: Callable[[DataFrame], DataFrame] = drop_exact_duplicates,
 ) -> SilverStages:
     """Build every stage from raw feeds (any headers, loosely typed) and the raw product table.
 
     ``row_filter`` restricts the conformed rows before de-duplication, for
     example to some drops; it must not split a group of exact copies.
+    ``deduplicate`` keeps one row of each such group.
     """
     union = union_sources(*[conform_feed(raw) for raw in feeds.values()])
     if row_filter is not None:
         union = union.where(row_filter)
-    deduplicated = drop_exact_duplicates(union)
+    deduplicated = deduplicate(union)
     rest = clean_stages(deduplicated, conform_products(products), config)
     return SilverStages(union=union, deduplicated=deduplicated, **rest)
 
@@ -168,6 +171,10 @@ def silver_of_drops(
 ) -> DataFrame:
     """Silver rows of some drops, reading little else of the feeds.
 
+    Rows of one drop or period are brought together, ready to be written to
+    its partition. That happens before contacts are masked, because digests are
+    several times longer and don't compress. A large one is split over tasks.
+
     ``drops`` are ``loaded_at`` values or, with a ``period``, the starts of the
     periods to build. One of them may be None.
     """
@@ -178,7 +185,12 @@ def silver_of_drops(
     elif times:
         spans = landing_spans(times, PERIOD_DAYS.get(period, 0))
         feeds = {name: landed_in(raw, spans) for name, raw in feeds.items()}
-    return silver_stages(feeds, products, config, row_filter=chosen).silver
+
+    def together(rows: DataFrame) -> DataFrame:
+        rows = drop_scattered_duplicates(rows).withColumn("_landed", F.date_trunc(period, "loaded_at") if period else F.col("loaded_at"))
+        return rows.hint("rebalance", "_landed").drop("_landed")
+
+    return silver_stages(feeds, products, config, row_filter=chosen, deduplicate=together).silver
 
 
 def classified_rows(
@@ -226,5 +238,8 @@ def price_flagged_rows(
 def build_silver(
     feeds: Mapping[str, DataFrame], products: DataFrame, config: CleaningConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Cleaned, pseudonymised, priced sale rows with exact revenue."""
-    return silver_stages(feeds, products, config).silver
+    """Cleaned, pseudonymised, priced sale rows with exact revenue, for publishing.
+
+    Copies are looked for at once, so that the sale lines need not cross the network.
+    """
+    return silver_stages(feeds, products, config, deduplicate=drop_scattered_duplicates).silver
