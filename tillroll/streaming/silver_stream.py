@@ -26,7 +26,7 @@ from tillroll.config import DEFAULT_CONFIG, MONEY_TYPE, SILVER_COLUMNS, Cleaning
 from tillroll.functions.money import exact_ratio
 from tillroll.plans.silver import silver_of_drops
 from tillroll.sources.feeds import conform_feed
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import PARQUET_CODEC, write_table
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -84,7 +84,7 @@ class LandingFeeds:
 
 def _replace_periods(rows: DataFrame, path: str) -> None:
     """Replace the partitions of ``path`` for the periods in the column ``landed`` of ``rows``."""
-    writer = rows.hint("rebalance", "landed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", PARQUET_CODEC)
     writer.partitionBy("landed").parquet(path)
 
 
@@ -147,7 +147,7 @@ def run_gold_stream(spark: SparkSession, feeds: LandingFeeds, table: str, databa
 
     def update(silver: DataFrame) -> None:
         sums = silver.groupBy("landed", *keys).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("rows"))
-        _replace_periods(sums, parts_path)
+        _replace_periods(sums.hint("rebalance", "landed"), parts_path)
         parts = silver.sparkSession.read.schema(sums.schema).parquet(parts_path)
         total = parts.groupBy(*keys).agg(F.sum("revenue").cast(MONEY_TYPE).alias("revenue"), F.sum("rows").alias("rows"))
         write_table(finish(total), table, database)
