@@ -27,8 +27,9 @@ def customer_master(sales: DataFrame) -> DataFrame:
     Sale lines are first added up for each pair of e-mail and phone; everything
     after that works on the pairs.
     """
-    email = F.nullif(mask_contact(F.col("email")), F.lit(MASKED_NONE))
-    phone = F.sha2(phone_digits(F.col("phone")), 256)
+    # As bytes, digests take half the room of their text and sort alike.
+    email = F.unhex(F.nullif(mask_contact(F.col("email")), F.lit(MASKED_NONE)))
+    phone = F.unhex(F.sha2(phone_digits(F.col("phone")), 256))
     pairs = settled(
         sales.groupBy(email.alias("email"), phone.alias("phone")).agg(
             F.count("*").alias("transactions"),
@@ -48,7 +49,7 @@ def customer_master(sales: DataFrame) -> DataFrame:
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
     )
-    customer_id = F.coalesce("root", F.lit(MASKED_NONE)).alias("customer_id")
+    customer_id = F.coalesce(F.lower(F.hex("root")), F.lit(MASKED_NONE)).alias("customer_id")
     return customers.select(customer_id, *[c for c in customers.columns if c != "root"])
 
 
