@@ -21,7 +21,7 @@ from tillroll.operators import quality, reports
 from tillroll.operators.customers import customer_cohorts, customer_master, products_bought_together
 from tillroll.operators.pricing import backfill, enrich, keep_nonnegative, with_revenue, with_standard_products
 from tillroll.operators.spelling import city_spelling_groups
-from tillroll.plans.silver import SilverStages, classified_rows, latest_sales, price_flagged_rows, silver_last_sale_price, silver_stages, silver_with_contacts
+from tillroll.plans.silver import SilverStages, build_silver, classified_rows, latest_sales, price_flagged_rows, silver_last_sale_price, silver_stages, silver_with_contacts
 from tillroll.sources.feeds import conform_feeds, conform_products, load_sources
 
 # Column orders of the intermediate stages, as each is published.
@@ -477,7 +477,8 @@ def export_silver_csv_job(spark: SparkSession, folder: str, path: str | None = N
     """Export silver as a CSV folder with a header and return the folder read back."""
     from tillroll.sources.tables import default_export_path, export_csv, read_csv_export
 
-    s = silver(spark, folder)
+    src = load_sources(spark, folder)
+    s = build_silver(src.feeds, src.products)
     target = path or default_export_path(spark, own_database("export", folder, None))
     export_csv(s, target)
     return read_csv_export(spark, target, s.schema)
